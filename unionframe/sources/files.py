@@ -90,10 +90,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header that round-trips NULL and the empty string."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write CSV with a header that round-trips NULL and the empty string.
+
+    With ``partition_by``, each distinct value gets its own folder, so many
+    batches are exported by one job rather than one job per batch.
+    """
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     (
-        df.write.mode(mode)
+        writer
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "\\N")

@@ -4,9 +4,10 @@ Without a transactional table format, a table that is both read and rewritten
 (the current-member and current-job tables) is stored as numbered versions:
 ``<root>/version=<n>``.  A version counts only once Spark's ``_SUCCESS``
 marker is present, so a job that dies mid-write leaves the previous version
-as the current one.  Writing version ``n`` again replaces it, so a rerun of
-the same batch is harmless.  The Hadoop FileSystem API is used, so the root
-may be on HDFS or an object store.
+as the current one.  Callers never rewrite a committed version, so readers
+of a version are never disturbed; an uncommitted one is simply written
+again.  The Hadoop FileSystem API is used, so the root may be on HDFS or an
+object store.
 """
 
 from __future__ import annotations
