@@ -115,3 +115,38 @@ def test_load_dues_writes_gate_table_and_exports(spark, sf0001, scratch):
     # Nothing written by the load shows a raw id.
     raw_ids = lines.selectExpr("trim(substring(record, 1, 9)) AS id").where("id <> ''").distinct()
     assert stored.join(raw_ids, stored.uuid == raw_ids.id).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rejected_files_are_the_failed_gate_rows(spark, scale, sf001, odd):
+    tables = sf001 if scale == "sf0.01" else odd
+    gate = {r.file_name: r for r in checks.run_dues_file_gate(spark, tables).collect()}
+    rejected = checks.run_dues_rejected_files(spark, tables).collect()
+    assert {r.file_name for r in rejected} == {f for f, g in gate.items() if not g.passed}
+    for r in rejected:
+        g = gate[r.file_name]
+        expected = (["no_trailer"] if not g.trailer_ok else []) + (["no_data_records"] if g.data_records == 0 else [])
+        expected += [c for c in checks.GATE_COUNTS if getattr(g, c) > 0]
+        assert r.failed_checks == expected
+
+
+def test_trailer_and_records_on_built_files(spark):
+    from datetime import datetime
+
+    # Made-up files: a trailer after a stray Z record; a file without a
+    # trailer; a blank line after the trailer.
+    when = datetime(2018, 1, 5)
+    rows = [
+        ("p1", "201801_1", "a.txt", 1, "Z0", when), ("p1", "201801_1", "a.txt", 2, "1", when),
+        ("p1", "201801_1", "a.txt", 3, "Z9", when),
+        ("p1", "201801_1", "b.txt", 1, "Z0", when), ("p1", "201801_1", "b.txt", 2, "1", when),
+        ("p1", "201801_1", "c.txt", 1, "1", when), ("p1", "201801_1", "c.txt", 2, "Z", when),
+        ("p1", "201801_1", "c.txt", 3, "", when),
+    ]
+    lines = spark.createDataFrame(rows, "pay_unit string, dues_cycle string, file_name string, line_no long, record string, received_at timestamp_ntz")
+    summary = {r.file_name: r for r in checks.file_summary(lines).collect()}
+    assert (summary["a.txt"].trailer_ok, summary["a.txt"].data_records, summary["a.txt"].z_records) == (True, 2, 2)
+    assert (summary["b.txt"].trailer_ok, summary["b.txt"].data_records) == (False, 2)
+    assert (summary["c.txt"].trailer_ok, summary["c.txt"].last_line_no, summary["c.txt"].lines) == (True, 2, 3)
+    kept = sorted((r.file_name, r.line_no) for r in checks.data_records(lines, checks.file_summary(lines)).collect())
+    assert kept == [("a.txt", 1), ("a.txt", 2), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1)]

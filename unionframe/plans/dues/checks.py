@@ -262,3 +262,8 @@ def run_dues_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dues_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_gate(read_table(spark, tables_dir, "dues_lines")).drop("received_at")
+
+
+def run_dues_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files the gate rejects, with their counts and the checks they failed."""
+    return failed_checks(file_gate(read_table(spark, tables_dir, "dues_lines")))
