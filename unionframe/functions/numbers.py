@@ -16,10 +16,11 @@ def is_digit_string(c: Column | str) -> Column:
 def implied_decimal(c: Column | str, scale: int = 2, precision: int = 19) -> Column:
     """Digits with ``scale`` implied decimal places as an exact decimal.
 
-    ``0250075`` -> ``2500.75``.  Input must already be a digit string; in
-    ANSI mode anything else is an error, which is what a load wants.
+    ``0250075`` -> ``2500.75``.  The value goes through ``bigint`` first, so
+    in ANSI mode ``12.5`` or text is an error (a decimal cast would round
+    it), which is what a load wants.
     """
-    whole = _col(c).cast(f"decimal({precision},0)")
+    whole = _col(c).cast("bigint").cast(f"decimal({precision},0)")
     return (whole / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
 
 
