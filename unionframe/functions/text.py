@@ -30,8 +30,12 @@ def strip_whitespace(c: Column | str) -> Column:
 
 
 def collapse_spaces(c: Column | str) -> Column:
-    """Turn runs of spaces into one space; tabs are left alone."""
-    return F.regexp_replace(_col(c), " {2,}", " ")
+    """Turn runs of spaces into one space; tabs are left alone.
+
+    The regular expression runs only on values that hold a double space.
+    """
+    col = _col(c)
+    return F.when(F.instr(col, "  ") > 0, F.regexp_replace(col, " {2,}", " ")).otherwise(col)
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -66,8 +70,12 @@ def title_case(c: Column | str) -> Column:
     ``12TH ST`` -> ``12Th St``.  The value is cut after every non-letter and
     each piece is capitalised with ``initcap``.
     """
-    pieces = F.split(_col(c), r"(?<=[^\p{L}])")
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    col = _col(c)
+    pieces = F.split(col, r"(?<=[^\p{L}])")
+    general = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    # Values made of letters and spaces only (most names) need no split:
+    # initcap capitalises after spaces, which are then the only non-letters.
+    return F.when(col.rlike(r"[^\p{L} ]"), general).otherwise(F.initcap(col))
 
 
 def count_non_ascii(c: Column | str) -> Column:
