@@ -12,8 +12,14 @@ import pyarrow.compute as pc
 MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 64, 256, dtype=np.uint64)
-_SPACES = np.zeros(256, bool)
-_SPACES[[9, 10, 11, 12, 13, 32]] = True
+# Bytes that are part of a word: all but ASCII white space.
+WORD_BYTES = np.ones(256, bool)
+WORD_BYTES[[9, 10, 11, 12, 13, 32]] = False
+# Bytes of letters: ASCII letters, and all bytes of letters outside ASCII.
+LETTER_BYTES = np.zeros(256, bool)
+LETTER_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -29,7 +35,7 @@ class Texts(NamedTuple):
 
 
 class Words(NamedTuple):
-    """Every white-space-separated word of some rows, in order."""
+    """Every word of some rows, in order."""
 
     hashes: np.ndarray
     doc: np.ndarray
@@ -98,16 +104,13 @@ def hash_bytes(word: bytes) -> int:
     return int(span_hashes(sums, np.array([0]), np.array([len(word)]))[0])
 
 
-def split_words(texts: Texts, data: np.ndarray | None = None) -> Words:
-    """Hash all words, split at ASCII white space (bytes 9 to 13 and 32).
-
-    ``data`` may hold the same bytes changed one by one, such as lower case.
-    """
-    data = texts.data if data is None else data
+def split_words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> Words:
+    """Hash all words, by default those between ASCII white space (bytes 9 to 13 and 32)."""
+    data = texts.data
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, none)
-    inner = ~_SPACES[data]
+    inner = word_bytes[data]
     opens = np.ones(len(data), bool)
     opens[1:] = ~inner[:-1]
     heads = texts.bounds[:-1]
