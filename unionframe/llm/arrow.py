@@ -104,12 +104,11 @@ def hash_bytes(word: bytes) -> int:
     return int(span_hashes(sums, np.array([0]), np.array([len(word)]))[0])
 
 
-def split_words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> Words:
-    """Hash all words, by default those between ASCII white space (bytes 9 to 13 and 32)."""
+def word_spans(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and end of all words, by default those between ASCII white space."""
     data = texts.data
     if not len(data):
-        none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), none, none, none)
+        return (np.zeros(0, np.int64),) * 3
     inner = word_bytes[data]
     opens = np.ones(len(data), bool)
     opens[1:] = ~inner[:-1]
@@ -119,8 +118,13 @@ def split_words(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> Words:
     closes[:-1] = ~inner[1:] | opens[1:]
     start = np.flatnonzero(inner & opens)
     end = np.flatnonzero(inner & closes) + 1
-    doc = np.searchsorted(texts.bounds, start, side="right") - 1
-    return Words(span_hashes(prefix_sums(data), start, end), doc, start, end)
+    return np.searchsorted(texts.bounds, start, side="right") - 1, start, end
+
+
+def split_words(texts: Texts) -> Words:
+    """Hash all words between ASCII white space (bytes 9 to 13 and 32)."""
+    doc, start, end = word_spans(texts)
+    return Words(span_hashes(prefix_sums(texts.data), start, end), doc, start, end)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
