@@ -8,8 +8,10 @@ component.  Between rounds the edge set is checkpointed to the shared
 checkpoint folder, which cuts the lineage and lets a lost executor's work be
 recovered without replaying earlier rounds.
 
-A node of very high degree (one phone shared by many records) is handled by
-the map-side combine of the ``min`` and by AQE's skew-join splitting.
+A node of very high degree (one phone shared by many records) is safe: its
+smallest neighbour comes from an aggregate that is combined before the
+shuffle, and is joined back by broadcast where the measured size allows it,
+else by a join of two plain shuffles, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unionframe.session import checkpoint_root
+from unionframe.staging import Scratch, maybe_broadcast
+
+# Bytes of a row with two nodes, given as text or numbers.
+_ROW_BYTES = "32 + octet_length(string({0})) + octet_length(string({1}))"
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -28,52 +33,51 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, scratch: Scratch, step: int) -> DataFrame:
+    """Hang every larger neighbour of a node on the node's smallest one."""
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     low = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    low = scratch.write(low, f"smallest-of-all-{step}")
     return (
-        both.join(low, "u")
-        .where(F.col("v") > F.col("u"))
+        both.where(F.col("v") > F.col("u"))
+        .join(maybe_broadcast(low, _ROW_BYTES.format("u", "m")), "u")
         .select(F.col("m").alias("a"), F.col("v").alias("b"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    low = e.groupBy("b").agg(F.min("a").alias("m"))
-    joined = e.join(low, "b")
+def _small_star(e: DataFrame, scratch: Scratch, step: int) -> DataFrame:
+    """Hang the smaller neighbours of a node, and itself, on its smallest one."""
+    low = scratch.write(e.groupBy("b").agg(F.min("a").alias("m")), f"smallest-of-smaller-{step}")
+    joined = e.join(maybe_broadcast(low, _ROW_BYTES.format("b", "m")), "b")
     to_min = joined.where(F.col("a") != F.col("m")).select(F.col("m").alias("a"), F.col("a").alias("b"))
-    own = low.select(F.col("m").alias("a"), F.col("b"))
-    return to_min.unionByName(own).distinct()
+    return to_min.unionByName(low.select(F.col("m").alias("a"), "b")).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """Every leaf hangs from one centre and no centre is itself a leaf."""
-    centres = e.select(F.col("a").alias("node")).distinct()
-    leaves = e.select(F.col("b").alias("node"))
-    if centres.join(leaves, "node", "left_semi").limit(1).count():
-        return False
-    return e.groupBy("b").count().where("count > 1").limit(1).count() == 0
+def _fingerprint(e: DataFrame) -> tuple:
+    """Equal for equal edge sets; a step that changes nothing ends the search."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.hash("b", "a"))).first())
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``; ``nodes`` has ``node``
-    and may include nodes without edges.  Returns ``node, component``.
+    ``edges`` has columns ``src`` and ``dst`` of one type; ``nodes`` has
+    ``node`` and may include nodes without edges.  Returns ``node, component``.
+    Runs until a round leaves the edges as they are.
     """
-    checkpoint_root(edges.sparkSession)
-    e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    scratch = Scratch(edges.sparkSession, "components")
+    e = scratch.write(_canonical(edges), "edges-0")
+    before, step = None, 0
+    while (now := _fingerprint(e)) != before:
+        before, step = now, step + 1
+        large = scratch.write(_large_star(e, scratch, step), f"large-star-{step}")
+        e = scratch.write(_small_star(large, scratch, step), f"edges-{step}")
+        scratch.drop(f"edges-{step - 1}", f"smallest-of-all-{step}", f"large-star-{step}", f"smallest-of-smaller-{step}")
     labels = e.select(F.col("b").alias("node"), F.col("a").alias("component"))
-    all_nodes = nodes.select("node").distinct()
-    return all_nodes.join(labels, "node", "left").select(
+    labels = maybe_broadcast(labels, _ROW_BYTES.format("node", "component"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
