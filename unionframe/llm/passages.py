@@ -165,9 +165,9 @@ def repeated_passages(
         "row", "doc_id", F.col("r.starts").alias("start"), F.col("r.hashes").alias("run")
     )
     first = each.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    first = maybe_broadcast(scratch.write(first.select("run", "first"), "repeated-runs"), "32")
+    first = scratch.write(first.select("run", "first"), "repeated-runs")  # grows with the corpus: never broadcast
     repeated = each.join(first, "run").where("first < doc_id").groupBy("row").agg(F.collect_list("start").alias("starts"))
-    repeated = maybe_broadcast(scratch.write(repeated, "repeated-starts"), "32 + 4 * size(starts)")
+    repeated = scratch.write(repeated, "repeated-starts")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,7 +189,7 @@ def repeated_passages(
         "doc_id", "words_sha256", "text", "starts"
     ).mapInArrow(remove, "doc_id long, words_sha256 string, n_removed long, kept_text string")
     changed = changed.groupBy("doc_id", "words_sha256").agg(F.max("n_removed").alias("cut"), F.max("kept_text").alias("rest"))
-    changed = maybe_broadcast(scratch.write(changed, "changed"), "128 + octet_length(rest)")
+    changed = scratch.write(changed, "changed")
     scratch.drop("seen-phrases", "confirmed-phrases", "holders", "repeated-runs", "repeated-starts", "located-runs")
 
     copy = (F.col("first_id") < F.col("doc_id")) & (F.col("n_words") >= passage_words)
