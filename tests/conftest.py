@@ -1,11 +1,16 @@
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 
 from unionframe.session import build_session
 
 
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parent.parent), os.environ.get("PYTHONPATH", "")])
+
+
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd; set TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]

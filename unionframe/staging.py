@@ -32,6 +32,12 @@ class Scratch:
         df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Store a result and drop every other table of this run."""
+        result = self.write(df, "result")
+        self.drop(*(self._written - {"result"}))
+        return result
+
     def drop(self, *names: str) -> None:
         for name in names:
             if name not in self._written:
