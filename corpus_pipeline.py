@@ -23,10 +23,13 @@ from unionframe.sources.tables import read_table
 from unionframe.staging import Scratch, maybe_broadcast
 
 
-def _with_decisions(docs: DataFrame, decisions: DataFrame, row_bytes: str, how: str = "inner") -> DataFrame:
-    """Put one decision per document beside it, as a struct ``__decided``."""
+def _with_decisions(docs: DataFrame, decisions: DataFrame, row_bytes: str | None, how: str = "inner") -> DataFrame:
+    """Put one decision per document beside it, as a struct ``__decided``.
+
+    ``row_bytes`` sizes a decision for broadcast; None, for decisions that carry text, never broadcasts.
+    """
     stored = Scratch(docs.sparkSession, "decisions").write(decisions, "by-document")
-    stored = maybe_broadcast(stored, row_bytes).select(F.col("doc_id").alias("__id"), F.struct("*").alias("__decided"))
+    stored = (maybe_broadcast(stored, row_bytes) if row_bytes else stored).select(F.col("doc_id").alias("__id"), F.struct("*").alias("__decided"))
     return docs.join(stored, docs["doc_id"].eqNullSafe(F.col("__id")), how)
 
 
@@ -58,7 +61,7 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
     cut = repeated_passages(docs).where("kept_text IS NOT NULL").groupBy("doc_id").agg(F.max("kept_text").alias("text"))
-    decided = _with_decisions(docs, cut, "64 + octet_length(text)", "left")
+    decided = _with_decisions(docs, cut, None, "left")
     rest = F.col("__decided.text")
     changed = decided.where(rest.isNull() | (rest != "")).withColumns(
         {"text": F.coalesce(rest, docs["text"]), "n_chars": F.when(rest.isNull(), docs["n_chars"]).otherwise(F.length(rest))}

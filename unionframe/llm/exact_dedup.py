@@ -65,7 +65,7 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         depth, width = depth + 1, width * DIGIT_GROWTH
         level, done = _split(scratch, level, depth, width)
         finished.append(done)
-    return reduce(DataFrame.unionByName, finished)
+    return scratch.finish(reduce(DataFrame.unionByName, finished))
 
 
 def _split(scratch: Scratch, level: DataFrame, depth: int, width: int) -> tuple[DataFrame, DataFrame]:

@@ -190,17 +190,17 @@ def repeated_passages(
     ).mapInArrow(remove, "doc_id long, words_sha256 string, n_removed long, kept_text string")
     changed = changed.groupBy("doc_id", "words_sha256").agg(F.max("n_removed").alias("cut"), F.max("kept_text").alias("rest"))
     changed = scratch.write(changed, "changed")
-    scratch.drop("seen-phrases", "confirmed-phrases", "holders", "repeated-runs", "repeated-starts", "located-runs")
 
     copy = (F.col("first_id") < F.col("doc_id")) & (F.col("n_words") >= passage_words)
     kept = F.when(copy, F.lit("")).otherwise(F.col("rest"))
-    return rows.join(changed, ["doc_id", "words_sha256"], "left").select(
+    result = rows.join(changed, ["doc_id", "words_sha256"], "left").select(
         "doc_id", "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("cut", F.lit(0))).cast("long").alias("n_removed"),
         F.when(copy, F.lit(_NOTHING)).when(F.col("rest").isNotNull(), F.sha2(F.col("rest"), 256))
         .otherwise(F.col("words_sha256")).alias("kept_sha256"),
         kept.alias("kept_text"),
     )
+    return scratch.finish(result)
 
 
 def _located_runs(texts: Texts, ids: pa.Array, automaton: ahocorasick.Automaton, passage_words: int) -> pa.RecordBatch:

@@ -161,11 +161,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     labelled = scratch.write(labelled, "labels")
     ids = scratch.write(labelled.groupBy("component").agg(F.min("first_id").alias("class_id")), "class-ids")
     labelled = labelled.join(maybe_broadcast(ids, "32"), "component").select("digest", "class_id", "n_links")
-    labelled = scratch.write(labelled, "result-by-digest")
-    scratch.drop("labels", "class-ids", "components", "link-counts", "links", "classes")
-    return rows.select("doc_id", "digest").join(maybe_broadcast(labelled, "64"), "digest", "left").select(
+    labelled = maybe_broadcast(scratch.write(labelled, "labels-by-digest"), "64")
+    result = rows.select("doc_id", "digest").join(labelled, "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
+    return scratch.finish(result)
 
 
 def _split_recursively(scratch: Scratch, sets: DataFrame) -> DataFrame:
