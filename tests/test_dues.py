@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from unionframe.plans.dues import checks, ingest
@@ -117,6 +118,33 @@ def test_load_dues_writes_gate_table_and_exports(spark, sf0001, scratch):
     assert stored.join(raw_ids, stored.uuid == raw_ids.id).count() == 0
 
 
+def test_second_load_adds_only_new_files(spark, sf0001, scratch, monkeypatch):
+    lines = spark.read.parquet(f"{sf0001}/dues_lines.parquet")
+    passed = checks.file_gate(lines).where("passed").select("file_name")
+    first, later, extra = (r.file_name for r in passed.orderBy("file_name").limit(3).collect())
+    rejected = checks.file_gate(lines).where("NOT passed").first().file_name
+    # Give three files one unit, whose code starts with a zero; two share a cycle.
+    lines = lines.where(F.col("file_name").isin(first, later, extra, rejected)).withColumn("pay_unit", F.lit("p0411207"))
+    lines = lines.withColumn("dues_cycle", F.when(F.col("file_name") == later, "201802_1").otherwise("201801_1")).cache()
+    sent = []
+    monkeypatch.setattr(ingest, "write_jdbc", lambda rows, *_: sent.append({r.file_name for r in rows.collect()}))
+
+    def load(frame):
+        ingest.load_dues(frame, scratch, run_date="20180601", jdbc_url="jdbc:none", jdbc_table="dues")
+        exported = spark.read.option("header", True).csv(f"{scratch}/exports")
+        return ingest.loaded_dues(spark, scratch), exported, spark.read.parquet(f"{scratch}/gate")
+
+    load(lines.where(F.col("file_name").isin(first, rejected)))
+    for _ in range(2):  # the second time changes nothing
+        stored, exported, gate = load(lines)
+        assert sent == [{first}, {later, extra}]
+        want = ingest.dues_ingest(lines)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))
+        assert exported.count() == want.count() and gate.count() == 4
+        assert {r.pu for r in stored.select("pu").distinct().collect()} == {r.pu for r in want.select("pu").distinct().collect()}
+        assert all("0411207" in r.pu for r in stored.select("pu").distinct().collect())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rejected_files_are_the_failed_gate_rows(spark, scale, sf001, odd):
     tables = sf001 if scale == "sf0.01" else odd

@@ -80,3 +80,13 @@ def test_propensity_beats_constant_on_held_out(spark, sf001):
     ll = lambda p: -(y * F.log(p + eps) + (1 - y) * F.log(1 - p + eps))
     model_ll, const_ll = held.agg(F.avg(ll(F.col("propensity"))), F.avg(ll(F.lit(rate)))).first()
     assert model_ll <= const_ll + 1e-3
+
+
+def test_raking_that_cannot_converge_raises():
+    import numpy as np
+
+    # Two cells cannot meet margins that contradict each other.
+    cells, weights = np.array([[0, 0, 0], [1, 1, 0]]), np.array([1.0, 1.0])
+    margins = [np.array([1.0, 3.0]), np.array([3.0, 1.0]), np.array([4.0])]
+    with pytest.raises(ValueError, match="did not converge"):
+        responses._rake(cells, weights, margins, max_iter=50)

@@ -13,6 +13,8 @@ leave the executors -- outputs carry the MD5 of the id.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,13 @@ from unionframe.operators.quality import null_profile
 from unionframe.operators.changes import set_changes
 from unionframe.plans.dues.checks import DUES_LAYOUT, FIELD_NAMES, data_records, failed_checks, file_gate, file_summary
 from unionframe.sources.files import cut_fields, write_csv, write_jdbc
-from unionframe.sources.tables import read_table
+from unionframe.sources.tables import read_if_written, read_table
+from unionframe.staging import Scratch
+
+# One row per physical line of a delivered file.
+DUES_LINES_SCHEMA = (
+    "pay_unit string, dues_cycle string, file_name string, line_no long, record string, received_at timestamp"
+)
 
 # Bargaining-unit code -> (bargaining unit, branch).  Codes &, V, X and Y are
 # allowed but have no labels.
@@ -123,47 +131,52 @@ def load_dues(
     jdbc_table: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Run every check, then load the files that passed.
-
-    1. The gate is computed and written to ``<out_root>/gate`` before any
-       data is written; rejected files and their failed checks go to
-       ``<out_root>/rejected``.
-    2. Passing files' rows go to ``<out_root>/dues``, partitioned by pu,
-       time_period and cycle; a rerun replaces those partitions only.
-    3. Each batch is exported as CSV under ``<out_root>/exports``, one
-       folder per batch named by run date, project, unit, type and cycle.
-    4. Optionally the rows are loaded into a database table over JDBC.
-
-    Returns the gate report as written.
+    """Run every check, then load the new files that passed.
+
+    A file is handled once: one that is already in the stored table, or was
+    rejected before, is skipped, so running a load again changes nothing.
+
+    1. The gate judges the new files.  Its report goes to ``<out_root>/gate``
+       and the failed checks to ``<out_root>/rejected``, a folder per load.
+    2. The new rows are exported as CSV under ``<out_root>/exports``, a folder per
+       load and in it one per batch, named by run date, project, unit, type and
+       cycle.  Optionally they are also appended to a database table over JDBC.
+    3. They are appended to ``<out_root>/dues``, partitioned by pu, time_period and
+       cycle.  This comes last: a load that broke off earlier is done again whole.
+
+    Returns the gate report of this load.  Read the table with ``loaded_dues``.
     """
     spark = lines.sparkSession
     root = out_root.rstrip("/")
-    file_gate(lines).write.mode("overwrite").parquet(f"{root}/gate")
-    gate = spark.read.parquet(f"{root}/gate")
-    failed_checks(gate).write.mode("overwrite").parquet(f"{root}/rejected")
-    rows = clean_records(passing_records(lines, gate)).select(*DUES_COLUMNS)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(f"{root}/dues")
+    load = f"load={run_date}-{uuid.uuid4().hex[:8]}"
+    empty_gate = file_gate(lines.limit(0))
+    done = loaded_dues(spark, root).select("file_name").union(
+        read_if_written(spark, f"{root}/gate", empty_gate.schema).where("NOT passed").select("file_name")
     )
-    stored = spark.read.parquet(f"{root}/dues").select(*DUES_COLUMNS)
+    lines = lines.join(small_side(done.distinct()), "file_name", "left_anti").select(lines.columns)
+    if lines.isEmpty():
+        return empty_gate
+    file_gate(lines).write.parquet(f"{root}/gate/{load}")
+    gate = spark.read.schema(empty_gate.schema).parquet(f"{root}/gate/{load}")
+    failed_checks(gate).write.parquet(f"{root}/rejected/{load}")
+    rows = Scratch(spark, "dues-load").write(clean_records(passing_records(lines, gate)).select(*DUES_COLUMNS), "rows")
     export_name = F.concat_ws(
         "_", F.lit(run_date), F.lit(project), F.col("pu"), F.lit(kind),
         F.date_format("time_period", "yyyyMM"), F.col("cycle"),
     )
-    write_csv(
-        stored.withColumn("batch", export_name),
-        f"{root}/exports",
-        mode="overwrite",
-        partition_by=["batch"],
-    )
+    write_csv(rows.withColumn("batch", export_name), f"{root}/exports/{load}", partition_by=["batch"])
     if jdbc_url and jdbc_table:
-        write_jdbc(stored, jdbc_url, jdbc_table, jdbc_properties)
+        write_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties)
+    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/dues")
     return gate
 
 
+def loaded_dues(spark: SparkSession, out_root: str) -> DataFrame:
+    """The table that ``load_dues`` fills; unit codes keep their leading zeros."""
+    no_lines = spark.createDataFrame([], DUES_LINES_SCHEMA)
+    return read_if_written(spark, f"{out_root.rstrip('/')}/dues", dues_ingest(no_lines).schema).select(*DUES_COLUMNS)
+
+
 def dues_null_profile(rows: DataFrame) -> DataFrame:
     return null_profile(rows.select(*DUES_COLUMNS), DUES_COLUMNS)
 

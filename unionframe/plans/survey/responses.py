@@ -143,7 +143,8 @@ def _rake(cells: np.ndarray, weights: np.ndarray, margins: list[np.ndarray], tol
 
     ``cells[:, k]`` is the value index of bin k for each cell, ``weights``
     the cell's base weight total, ``margins[k][v]`` the target for value v.
-    Returns one factor array per bin.
+    Returns one factor array per bin.  Raises if the margins cannot be met to
+    a relative 1e-6, so weights that miss them are never returned.
     """
     factors = [np.ones(len(m)) for m in margins]
     for _ in range(max_iter):
@@ -156,6 +157,11 @@ def _rake(cells: np.ndarray, weights: np.ndarray, margins: list[np.ndarray], tol
             factors[k] = factors[k] * ratio
         if worst < tol:
             break
+    reached = weights * np.prod([factors[j][cells[:, j]] for j in range(len(margins))], axis=0)
+    for k, target in enumerate(margins):
+        off = np.abs(np.bincount(cells[:, k], weights=reached, minlength=len(target)) - target)
+        if (off > 1e-6 * np.abs(target)).any():
+            raise ValueError(f"raking did not converge: margin {k} is off by up to {off.max():g}")
     return factors
 
 

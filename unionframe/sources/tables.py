@@ -17,6 +17,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder with a given schema; no rows if nothing was written there yet.
+
+    The schema also types the values of partition folders, which would else be
+    guessed: a code such as ``0411207`` stays text.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog."""
     return spark.table(name)
