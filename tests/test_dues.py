@@ -178,3 +178,15 @@ def test_trailer_and_records_on_built_files(spark):
     assert (summary["c.txt"].trailer_ok, summary["c.txt"].last_line_no, summary["c.txt"].lines) == (True, 2, 3)
     kept = sorted((r.file_name, r.line_no) for r in checks.data_records(lines, checks.file_summary(lines)).collect())
     assert kept == [("a.txt", 1), ("a.txt", 2), ("b.txt", 1), ("b.txt", 2), ("c.txt", 1)]
+
+
+def test_removing_trailers_does_not_shuffle_the_lines(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/dues_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for df in (checks.file_gate(lines), ingest.dues_ingest(lines)):
+            shuffles = [x for x in df._jdf.queryExecution().toString().splitlines() if "hashpartitioning" in x]
+            assert shuffles and not any("line_no" in x for x in shuffles)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -10,9 +10,10 @@ ends with one trailer record starting with ``Z``.
 
 Plan shape: one aggregate over the lines gives every per-file count, with
 the last non-empty line found as ``max(struct(line_no, ...))`` -- no
-window, so a very large file is still combined map-side.  The trailer is
-removed with an anti join on ``(file_name, line_no)``, a key that spreads
-evenly however large one file is.
+window, so a very large file is still combined map-side.  The trailers, one
+row per file, are then broadcast behind a size check, so removing them does not
+shuffle the lines.  The gate reads the lines twice: once for that summary and
+once for all record checks together.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from unionframe.functions.numbers import is_digit_string
 from unionframe.functions.text import count_non_ascii, strip_whitespace
+from unionframe.operators.joins import small_side
 from unionframe.operators.quality import outside_domain
 from unionframe.sources.files import Field, cut_fields
 from unionframe.sources.tables import read_table
@@ -97,7 +99,7 @@ def file_summary(lines: DataFrame) -> DataFrame:
 def data_records(lines: DataFrame, summary: DataFrame) -> DataFrame:
     """Non-empty lines without the file's trailer."""
     trailers = summary.where("trailer_ok").select("file_name", F.col("last_line_no").alias("line_no"))
-    return lines.where(_nonempty()).join(trailers, LINE_KEYS, "left_anti")
+    return lines.where(_nonempty()).join(small_side(trailers), LINE_KEYS, "left_anti")
 
 
 def line_counts(summary: DataFrame) -> DataFrame:
@@ -193,17 +195,23 @@ def file_gate(lines: DataFrame) -> DataFrame:
     """Per file: every check's count and whether the file may load.
 
     A file passes when it ends in a trailer, has data records, and every
-    count is zero.  Only counts appear, never ids.
+    count is zero.  Only counts appear, never ids.  Records are counted per
+    file and id first, which gives every count, repeated ids included, in one pass.
     """
-    summary = file_summary(lines)
-    checks = record_checks(data_records(lines, summary))
-    counts = checks.groupBy("file_name").agg(
-        F.count_if("domain_bad").alias("domain_violation_records"),
-        F.count_if("number_bad").alias("bad_number_records"),
-        F.count_if("id_missing").alias("missing_id_records"),
+    summary = file_summary(lines).persist()
+    per_id = record_checks(data_records(lines, summary)).groupBy("file_name", "id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("domain_bad").alias("domain_bad"),
+        F.count_if("number_bad").alias("number_bad"),
     )
-    repeats = repeated_ids(checks).groupBy("file_name").agg(F.sum("records").alias("repeated_id_records"))
-    gate = summary.join(counts, "file_name", "left").join(repeats, "file_name", "left")
+    missing = F.col("id") == ""
+    counts = per_id.groupBy("file_name").agg(
+        F.sum("domain_bad").alias("domain_violation_records"),
+        F.sum("number_bad").alias("bad_number_records"),
+        F.sum(F.when(missing, F.col("records"))).alias("missing_id_records"),
+        F.sum(F.when(~missing & (F.col("records") >= 2), F.col("records"))).alias("repeated_id_records"),
+    )
+    gate = summary.join(counts, "file_name", "left")
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in GATE_COUNTS}
     gate = gate.withColumns(filled)
     all_zero = F.lit(True)
@@ -211,7 +219,7 @@ def file_gate(lines: DataFrame) -> DataFrame:
         all_zero = all_zero & (F.col(c) == 0)
     passed = F.col("trailer_ok") & (F.col("data_records") > 0) & all_zero
     return gate.select(
-        *FILE_KEYS, "data_records", "trailer_ok", *GATE_COUNTS, passed.alias("passed"), "received_at"
+        *FILE_KEYS, "data_records", "trailer_ok", *GATE_COUNTS, passed.alias("passed"), "received_at", "last_line_no"
     )
 
 
@@ -261,7 +269,7 @@ def run_dues_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dues_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_gate(read_table(spark, tables_dir, "dues_lines")).drop("received_at")
+    return file_gate(read_table(spark, tables_dir, "dues_lines")).drop("received_at", "last_line_no")
 
 
 def run_dues_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:

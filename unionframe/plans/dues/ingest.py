@@ -24,7 +24,7 @@ from unionframe.functions.text import clean_text, split_last, strip_whitespace,
 from unionframe.operators.joins import small_side
 from unionframe.operators.quality import null_profile
 from unionframe.operators.changes import set_changes
-from unionframe.plans.dues.checks import DUES_LAYOUT, FIELD_NAMES, data_records, failed_checks, file_gate, file_summary
+from unionframe.plans.dues.checks import DUES_LAYOUT, FIELD_NAMES, failed_checks, file_gate
 from unionframe.sources.files import cut_fields, write_csv, write_jdbc
 from unionframe.sources.tables import read_if_written, read_table
 from unionframe.staging import Scratch
@@ -107,9 +107,10 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def passing_records(lines: DataFrame, gate: DataFrame) -> DataFrame:
     """Data records of the files the gate passed, with the file's arrival time."""
-    passed = gate.where("passed").select("file_name", F.col("received_at").alias("__file_received_at"))
-    records = data_records(lines, file_summary(lines)).drop("received_at")
-    return records.join(small_side(passed), "file_name").withColumnRenamed("__file_received_at", "received_at")
+    # A passing file ends in a trailer, so its last non-empty line is no data record.
+    passed = small_side(gate.where("passed").select("file_name", "received_at", F.col("last_line_no").alias("__trailer")))
+    records = lines.where(F.col("record") != "").drop("received_at").join(passed, "file_name")
+    return records.where(~F.col("line_no").eqNullSafe(F.col("__trailer"))).drop("__trailer")
 
 
 def ingest_rows(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ t AS (
            CAST(round_even(weighted_pop_size / sum(weighted_pop_size) OVER () * 250000.0, 0) AS BIGINT) AS weighted_sample_size
     FROM g
 ),
-q AS (SELECT strata, max(weighted_sample_size) AS quota FROM t WHERE strata IS NOT NULL GROUP BY strata),
+q AS (SELECT strata, sum(weighted_sample_size) AS quota FROM t WHERE strata IS NOT NULL GROUP BY strata),
 eligible AS (SELECT * FROM units WHERE affiliate_id NOT IN (SELECT id FROM prior WHERE id IS NOT NULL)),
 r AS (
     SELECT u.*, q.quota,
