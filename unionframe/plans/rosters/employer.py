@@ -4,12 +4,14 @@ and changes between consecutive submissions."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from unionframe.functions.dates import parse_roster_date
 from unionframe.functions.numbers import first_decimal_number
 from unionframe.functions.text import canonical_value, clean_text, strip_whitespace, title_case
 from unionframe.operators.changes import set_changes
+from unionframe.operators.joins import small_side
 from unionframe.sources.tables import read_table
 
 # The 20 columns employers are asked to send, in the template's order.
@@ -83,6 +85,45 @@ def roster_changes(roster: DataFrame) -> DataFrame:
     return set_changes(roster, "employer_code", "submitted_on", "id_value", "added", "removed")
 
 
+def roster_employment_history(roster: DataFrame) -> DataFrame:
+    """Dated spells in which an employer's consecutive rosters list a person unchanged.
+
+    Windows run per person, over at most one row per roster; the order of an
+    employer's rosters comes from their distinct dates.
+    """
+    state = ["member_status", "employment_status", "job_title", "rate_of_pay"]
+    values = F.struct(
+        canonical_value("member_status", MEMBER_STATUSES).alias("member_status"),
+        F.nullif(strip_whitespace("employment_status"), F.lit("")).alias("employment_status"),
+        F.nullif(strip_whitespace("job_title"), F.lit("")).alias("job_title"),
+        first_decimal_number(F.col("rate_of_pay")).alias("rate_of_pay"),
+    )
+    listed = roster.groupBy("employer_code", "id_value", "submitted_on").agg(F.min(values).alias("state"))
+    by_date = W.partitionBy("employer_code").orderBy("submitted_on")
+    rosters = roster.select("employer_code", "submitted_on").distinct().select(
+        "*", F.row_number().over(by_date).alias("nr"), F.lead("submitted_on").over(by_date).alias("next_on")
+    )
+    person = W.partitionBy("employer_code", "id_value").orderBy("nr")
+    follows = (F.lag("nr").over(person) == F.col("nr") - 1) & F.lag("state").over(person).eqNullSafe(F.col("state"))
+    steps = listed.join(small_side(rosters), ["employer_code", "submitted_on"]).select(
+        "*", F.when(follows, 0).otherwise(1).alias("starts"), F.lead("nr").over(person).alias("next_nr")
+    )
+    spells = steps.withColumn("spell", F.sum("starts").over(person)).groupBy("employer_code", "id_value", "spell").agg(
+        F.min("submitted_on").alias("valid_from"), F.max_by("next_on", "nr").alias("valid_to"),
+        F.first("state").alias("state"), F.count("*").alias("submissions"),
+        (F.max_by("next_nr", "nr") == F.max("nr") + 1).alias("listed_next"),
+    )
+    reason = F.when(F.col("valid_to").isNotNull(), F.when(F.col("listed_next"), "changed").otherwise("left"))
+    return spells.select(
+        "employer_code", "id_value", "valid_from", "valid_to", *[F.col(f"state.{c}").alias(c) for c in state],
+        "submissions", reason.alias("end_reason"),
+    )
+
+
+def run_roster_employment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return roster_employment_history(read_table(spark, tables_dir, "employer_roster"))
+
+
 def run_roster_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster_check(read_table(spark, tables_dir, "employer_roster"))
 

@@ -12,3 +12,9 @@ from importlib import resources
 
 def reference_sql(package: str, name: str) -> str:
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_over(package: str, name: str, **views: str) -> str:
+    """Reference SQL that reads further named results, each given by its own SQL."""
+    named = ",\n".join(f"{view} AS (\n{sql}\n)" for view, sql in views.items())
+    return f"WITH {named}\nSELECT * FROM (\n{reference_sql(package, name)}\n)"

@@ -138,6 +138,44 @@ def nonresponse_weight_adjustment(frame: DataFrame, responses: DataFrame) -> Dat
     )
 
 
+def survey_weighted_estimates(frame: DataFrame, responses: DataFrame) -> DataFrame:
+    """Weighted share of every answer per stratum, with its standard error.
+
+    Respondents' latest answers carry their nonresponse-adjusted weights.  One
+    aggregate gives each answer's count, weight and squared weight; shares and
+    errors follow from those few rows, answers that nobody gave included.
+    """
+    latest = survey_clean_responses(responses).where("is_latest").select("affiliate_id", "satisfaction", "reported")
+    reported = F.when(F.col("reported").isNull(), "(blank)").when(F.col("reported") == "Reported", "Reported")
+    given = (
+        nonresponse_weight_adjustment(frame, responses).join(latest, "affiliate_id")
+        .select("strata_id", F.col("adjusted_weight").alias("w"), F.explode(F.create_map(
+            F.lit("satisfaction"), F.col("satisfaction"), F.lit("reported"), reported,
+        )).alias("question", "answer"))
+        .where(F.col("answer").isNotNull())
+        .groupBy("strata_id", "question", "answer")
+        .agg(F.count("*").alias("n"), F.sum("w").alias("w"), F.sum(F.col("w") * F.col("w")).alias("w2"))
+    )
+    totals = given.groupBy("strata_id", "question").agg(
+        F.sum("n").alias("respondents"), F.sum("w").alias("all_w"),
+        F.map_from_entries(F.collect_list(F.struct("answer", F.struct("w", "w2")))).alias("by_answer"), F.sum("w2").alias("all_w2"),
+    )
+    possible = F.when(F.col("question") == "satisfaction", F.array(*map(F.lit, SCALE))).otherwise(F.array(*map(F.lit, CROSSTAB_COLUMNS[:2])))
+    cells = totals.withColumn("answer", F.explode(possible)).withColumn("cell", F.try_element_at("by_answer", F.col("answer")))
+    w, w2 = (F.coalesce(f"cell.{c}", F.lit(0.0)) for c in ("w", "w2"))
+    share = w / F.nullif("all_w", F.lit(0.0))
+    n = F.col("respondents")
+    spread = w2 * (1 - F.col("share")) ** 2 + F.greatest(F.col("all_w2") - w2, F.lit(0.0)) * F.col("share") ** 2
+    error = F.sqrt(n / F.nullif(n - 1, F.lit(0)) * spread) / F.nullif("all_w", F.lit(0.0))
+    return cells.withColumn("share", share).select(
+        "strata_id", "question", "answer", "respondents", "share", error.alias("standard_error")
+    )
+
+
+def run_survey_weighted_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survey_weighted_estimates(read_table(spark, tables_dir, "sample_frame"), read_table(spark, tables_dir, "survey_responses"))
+
+
 def _rake(cells: np.ndarray, weights: np.ndarray, margins: list[np.ndarray], tol: float = 1e-14, max_iter: int = 10_000):
     """Iterative proportional fitting on an aggregated table.
 
