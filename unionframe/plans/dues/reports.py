@@ -11,8 +11,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from unionframe.functions.dates import period_start
-from unionframe.plans.dues.ingest import ingest_rows
+from unionframe.operators.joins import small_side
+from unionframe.plans.dues.ingest import DUES_COLUMNS, ingest_rows
+from unionframe.session import run_folder
+from unionframe.sources.files import write_csv
 from unionframe.sources.tables import read_table
+from unionframe.staging import Scratch
 
 MONEY = "decimal(29,2)"
 log = logging.getLogger(__name__)
@@ -114,6 +118,38 @@ def roster_dues_reconciliation(reports: DataFrame, rows: DataFrame) -> DataFrame
     return sums.withColumn("outcome", outcome)
 
 
+def _batch_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("folder", "pu", "time_period", "cycle").agg(
+        F.count_distinct("file_name").alias("files"), F.count("*").alias("records"),
+        F.sum("paid_dues").cast(MONEY).alias("paid_dues_total"), F.sum("biweekly_wage").cast(MONEY).alias("biweekly_wage_total"),
+    )
+
+
+def export_dues_batches(lines: DataFrame, rows: DataFrame, path: str, run_date: str, project: str) -> DataFrame:
+    """Export each unit's cycle to its own CSV folder under ``path`` and list the exports.
+
+    Counts and totals are taken from the exported files.  Raises if they differ
+    from those of ``rows``, the loaded table.
+    """
+    name = F.concat_ws("_", F.lit(run_date), F.lit(project), "pay_unit", F.lit("dues"), "dues_cycle", F.lit("postgres.csv"))
+    folders = lines.select("file_name", name.alias("folder")).distinct()
+    named = rows.join(small_side(folders), "file_name")
+    write_csv(named, path, partition_by=["folder"])
+    # A field holds no line feed, but may hold a carriage return.
+    reader = rows.sparkSession.read.schema(named.schema).options(header=True, escape='"', nullValue="\\N", lineSep="\n")
+    files = reader.csv(path)
+    exported, loaded = _batch_totals(files), _batch_totals(named)
+    if not (exported.exceptAll(loaded).isEmpty() and loaded.exceptAll(exported).isEmpty()):
+        raise ValueError(f"exports under {path} disagree with the loaded table")
+    return exported
+
+
+def run_dues_export_manifest(spark: SparkSession, tables_dir: str, run_date: str = "20190701", project: str = "payroll") -> DataFrame:
+    lines = read_table(spark, tables_dir, "dues_lines")
+    rows = Scratch(spark, "dues-export").write(ingest_rows(lines).select(*DUES_COLUMNS), "rows")
+    return export_dues_batches(lines, rows, f"{run_folder(spark, 'exports')}/dues", run_date, project)
+
+
 def run_dues_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "dues_lines")
     return dues_missing_files(lines, ingest_rows(lines))

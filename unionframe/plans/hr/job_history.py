@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from unionframe.functions.dates import parse_mdy_date
 from unionframe.functions.text import strip_whitespace
 from unionframe.operators.columns import filter_date_range
+from unionframe.session import run_folder
 from unionframe.sources.files import write_csv
 from unionframe.sources.tables import read_table
+from unionframe.staging import Scratch
 
 EXTRACT_START = dt.date(2017, 6, 1)
 EXTRACT_END = dt.date(2017, 7, 1)
@@ -81,5 +83,12 @@ def run_job_change_extract(spark: SparkSession, tables_dir: str, start: dt.date
     return job_change_extract(read_table(spark, tables_dir, "job_history"), start, end)
 
 
+def deliver_job_change_extract(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The period's extract, also exported as CSV to a new folder."""
+    extract = Scratch(spark, "job-changes").write(run_job_change_extract(spark, tables_dir), "extract")
+    export_job_change_extract(extract, csv_path or f"{run_folder(spark, 'deliveries')}/job-changes")
+    return extract
+
+
 def run_job_change_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_change_month_counts(read_table(spark, tables_dir, "job_history"))

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from unionframe.session import run_folder
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one delivered Parquet table, ``<tables_dir>/<name>.parquet``.
@@ -43,21 +45,28 @@ def create_table_as(df: DataFrame, name: str, path: str | None = None) -> DataFr
     return df.sparkSession.table(name)
 
 
+def store_as_new(df: DataFrame, job: str, table: str | None = None) -> DataFrame:
+    """Store a job's result as a new table; a name that is taken fails.
+
+    Without ``table`` the run gets a table of its own, named after the job.
+    """
+    name = table or f"{job}_{uuid.uuid4().hex[:12]}"
+    return create_table_as(df, name, f"{run_folder(df.sparkSession, 'tables')}/{name}")
+
+
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Rebuild a table from a result, dropping the previous contents.
 
-    The result is written in full before the catalog points at it, so a
-    reader never sees a half-written table.  Give ``path`` for an external
-    table in a shared folder; each run then writes a fresh subfolder.
+    The result is written in full, to a fresh subfolder of ``path`` or of the
+    shared checkpoint folder, before the catalog points at it.  A reader never
+    sees a half-written table, and a run that fails leaves the old one.
     """
     spark = df.sparkSession
-    if path:
-        location = f"{path.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(location)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=location, source="parquet")
-    else:
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    root = path or run_folder(spark, "tables")
+    location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(location)
+    drop_table(spark, name)
+    spark.catalog.createTable(name, path=location, source="parquet")
     return spark.table(name)
 
 
