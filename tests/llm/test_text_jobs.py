@@ -183,6 +183,22 @@ def test_quality_and_toxicity_on_held_out_text(spark):
     assert 0 <= good[900][0] <= 1 and 0 <= rude[900][0] < 0.7
 
 
+def test_letter_statistics_cover_unlabelled_texts(spark):
+    """The texts are made up for this test."""
+    texts = ["you blorkface", "good day", None, "", "zyx", "zyx zyxw"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    sample = docs.where("doc_id < 2").select("text", (F.col("doc_id") == 0).cast("int").alias("label"))
+    counts = np.zeros((28, 28, 28))
+    for text in texts:
+        symbols = [0, 0, *(ord(c) - 96 if c != " " else 0 for c in text or ""), 0, 0]
+        for triple in zip(symbols, symbols[1:], symbols[2:]):
+            counts[triple] += 1
+    found = toxicity.fit_toxicity(sample, docs).letters
+    written = counts.sum(axis=2) > 0
+    written[0, 0] = False  # only how often texts are empty
+    assert np.allclose(found[written], toxicity.letter_model(counts)[written])
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.integers(-9, 9, 8).tolist() for i in range(700)} | {i: [1] * 8 for i in range(700, 900)}

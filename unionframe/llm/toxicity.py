@@ -65,11 +65,29 @@ def letter_counts(texts: Texts) -> np.ndarray:
     """How often three letters follow one another within words, edges included."""
     data = LOWER_CASE[texts.data]
     symbols = np.where((data > 96) & (data < 123), data - 96, np.where(data > 127, OTHER, EDGE)).astype(np.int64)
-    symbols = np.concatenate([[EDGE], symbols, [EDGE]])
+    symbols = np.insert(symbols, np.repeat(texts.bounds, 2), EDGE)  # so no letters meet across texts
     triples = (symbols[:-2] * 28 + symbols[1:-1]) * 28 + symbols[2:]
     return np.bincount(triples, minlength=28**3)
 
 
+def corpus_letter_counts(texts: DataFrame) -> np.ndarray:
+    """``letter_counts`` of every ``text``: one partial count per task, summed in Spark."""
+
+    def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(28**3, np.int64)
+        for batch in batches:
+            for part in text_slices(batch.column(0)):
+                counts += letter_counts(part)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["triple", "n"])
+
+    summed = (
+        texts.select("text").mapInArrow(count_letters, "triple long, n long")
+        .groupBy("triple").agg(F.sum("n").alias("n")).toPandas()
+    )
+    return np.bincount(summed["triple"].astype(np.int64), summed["n"], 28**3)
+
+
 def letter_model(counts: np.ndarray) -> np.ndarray:
     """Log-probability of a letter after two others."""
     counts = counts.reshape(28, 28, 28) + 0.02
@@ -171,25 +189,16 @@ def fit_scale(x: np.ndarray, y: np.ndarray, steps: int = 60) -> np.ndarray:
     return scale
 
 
-def fit_toxicity(sample: DataFrame) -> ToxicityModel | None:
-    """Learn from ``text`` and ``label``; None unless both labels occur.
+def fit_toxicity(sample: DataFrame, corpus: DataFrame) -> ToxicityModel | None:
+    """Learn from ``text`` and ``label`` of the sample; None unless both labels occur.
 
-    Three passes over the sample: letter statistics, features counted by label,
-    and the evidence in each text.
+    One pass over every ``text`` of the corpus for letter statistics, and two over
+    the sample: features counted by label, and the evidence in each text.
     """
-
-    def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(28**3, np.int64)
-        for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                counts += letter_counts(texts)
-        yield pa.RecordBatch.from_arrays([pa.array([counts.tobytes()], pa.binary())], ["counts"])
-
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     if not (sizes.get(0) and sizes.get(1)):
         return None
-    parts = sample.mapInArrow(count_letters, "counts binary").toArrow()["counts"].to_pylist()
-    letters = letter_model(sum(np.frombuffer(part, np.int64) for part in parts))
+    letters = letter_model(corpus_letter_counts(corpus))
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, str] = {}
@@ -237,7 +246,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Score every text of ``docs``; ``labels`` marks some ids as toxic (1) or not (0).
 
-    Learns from about ``SAMPLE_PER_LABEL`` documents of each label.  Returns
+    Learns letter statistics from all texts, and the telling words from about
+    ``SAMPLE_PER_LABEL`` documents of each label.  Returns
     ``doc_id, score`` for every row, higher where label 1 is likelier.  NULL text
     counts as empty text.  Labels that are NULL or of no document teach nothing;
     without both labels every score is 0.
@@ -246,7 +256,7 @@ def score_toxicity(
     sample = balanced_sample(known, "label", "id", SAMPLE_PER_LABEL)
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     chosen = texts.join(F.broadcast(sample), texts["doc_id"] == sample["id"]).select("text", "label").persist()
-    shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(chosen))
+    shared = docs.sparkSession.sparkContext.broadcast(fit_toxicity(chosen, texts))
     chosen.unpersist()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
