@@ -6,11 +6,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from unionframe.llm import bpe, exact_dedup, language, nearest, packing, passages, quality, sharding, similar, toxicity
+from unionframe.llm.arrow import text_slices
 
 VOCABULARIES = os.environ.get("TOKENIZER_DIR")
 needs_vocabulary = pytest.mark.skipif(not VOCABULARIES, reason="TOKENIZER_DIR is not set")
@@ -199,6 +201,22 @@ def test_letter_statistics_cover_unlabelled_texts(spark):
     assert np.allclose(found[written], toxicity.letter_model(counts)[written])
 
 
+def restored(text, corpus="you are a stupid man. he is not a stupid man. are you? "):
+    """The words restored from a text, by the letters of a made-up corpus."""
+    texts = [next(text_slices(pa.array([t]))) for t in (corpus * 50, text)]
+    _, words = toxicity.restored_words(texts[1], toxicity.letter_model(toxicity.letter_counts(texts[0])), {})
+    return words.data.tobytes().decode().split()
+
+
+def test_spelled_out_sentences_are_restored_word_by_word():
+    """The disguised insults are made up for this test."""
+    assert "stupid" in restored("a s t u p i d")
+    assert "stupid" in restored("y o u   a r e   s t u p i d")
+    assert "stupid" in restored(" ".join("youareastupidmanheisnotastupidmanareyou"))
+    assert "stupid" in restored("stu" + "p" * 5000 + "id")
+    assert "stupid" in restored("5tup1d") and "stupid" in restored("st*pid")
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.integers(-9, 9, 8).tolist() for i in range(700)} | {i: [1] * 8 for i in range(700, 900)}

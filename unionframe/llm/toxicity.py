@@ -4,7 +4,8 @@ Disguise is treated as a noisy channel: a writer means a word and sends it with
 digits and signs for letters, letters repeated, or gaps between them.  Each
 suspicious stretch becomes a lattice of what every character may stand for, and
 a Viterbi search finds the likeliest word under a letter trigram model of the
-corpus.  The restored text is then scored by the words, and beginnings of
+corpus.  A stretch spelled letter by letter may hold several words, so it is
+read both as one word and with some of its gaps as word borders.  The restored text is then scored by the words, and beginnings of
 words, that set labelled toxic documents apart.
 """
 
@@ -41,7 +42,10 @@ SUSPICIOUS = re.compile(
     rf"(?<![^\s])[a-z{_SIGNS}](?:[{re.escape(_GAPS)}]+[a-z{_SIGNS}]){{2,}}(?![^\W_])"  # s t u p i d
     rf"|[a-z{_SIGNS}]*(?:[a-z][{_SIGNS}]+[a-z]|(?<![^\s])[{_SIGNS}]+[a-z]{{2}}|([a-z])\1{{2}})[a-z{_SIGNS}]*"
 )
-LONGEST_STRETCH = 60
+_GAP_RUN = re.compile(rf"[{re.escape(_GAPS)}]+")
+_ADJOINING = re.compile(rf"[a-z{re.escape(''.join(c for c in LOOKALIKES if c not in _GAPS))}]{{2}}")
+# Longer stretches hardly ever recur, so their words are not remembered.
+LONGEST_KNOWN = 60
 SUBSTITUTION, DROPPED = -1.0, -0.5
 EDGE, OTHER = 0, 27
 _SIGN_BYTES = np.zeros(256, bool)
@@ -57,10 +61,6 @@ class ToxicityModel(NamedTuple):
     scale: np.ndarray
 
 
-def _symbol(letter: str) -> int:
-    return ord(letter) - 96 if "a" <= letter <= "z" else OTHER
-
-
 def letter_counts(texts: Texts) -> np.ndarray:
     """How often three letters follow one another within words, edges included."""
     data = LOWER_CASE[texts.data]
@@ -94,24 +94,55 @@ def letter_model(counts: np.ndarray) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(stretch: str, letters: np.ndarray) -> str:
-    """The likeliest word behind a disguised stretch of lower-case text."""
-    # For each ending of two symbols, the best log-probability and its word.
-    paths = {(EDGE, EDGE): (0.0, "")}
+def restore(stretch: str, letters: np.ndarray, borders: bool = False) -> str:
+    """The likeliest word behind a disguised stretch of lower-case text.
+
+    With ``borders``, gaps may also stand between words.  Time and memory grow
+    linearly with the stretch.
+    """
+    # The best log-probability for each ending of two symbols, and how every step reached it.
+    best = np.full((28, 28), -np.inf)
+    best[EDGE, EDGE] = 0.0
+    steps = []
     for i, char in enumerate(stretch):
-        choices = [(char, 0.0)] if char.isalpha() else [(c, SUBSTITUTION) for c in LOOKALIKES.get(char, "")]
-        if char in _GAPS or stretch[i - 1 : i] == char:
-            choices.append(("", DROPPED))
-        following: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (so_far, word) in paths.items():
-            for letter, cost in choices:
-                c = _symbol(letter) if letter else None
-                ending = (a, b) if c is None else (b, c)
-                total = so_far + cost + (0.0 if c is None else float(letters[a, b, c]))
-                if ending not in following or total > following[ending][0]:
-                    following[ending] = total, word + letter
-        paths = following or paths
-    return max((total + float(letters[a, b, EDGE]), word) for (a, b), (total, word) in paths.items())[1]
+        before = stretch[i - 1 : i]
+        meant = char if char.isalpha() else LOOKALIKES.get(char, "")
+        symbols, costs = [ord(c) - 96 for c in meant], [0.0 if c == char else SUBSTITUTION for c in meant]
+        if borders and char in _GAPS:
+            symbols, costs = [*symbols, EDGE], [*costs, 0.0]
+        following, origins, dropped = np.full((28, 28), -np.inf), None, None
+        if symbols:
+            reached = best[:, :, None] + letters[:, :, symbols]
+            if symbols[-1] == EDGE:
+                reached[:, EDGE, -1] = -np.inf  # one border is enough
+            origins = reached.argmax(axis=0).astype(np.int8)
+            following[:, symbols] = reached.max(axis=0) + costs
+        if char in _GAPS or before == char:
+            # A run of gaps is dropped as one.
+            stay = best + (0.0 if char in _GAPS and before and before in _GAPS else DROPPED)
+            dropped = np.packbits(stay > following)
+            following = np.maximum(stay, following)
+        best = following
+        steps.append((symbols, origins, dropped))
+    a, b = divmod(int((best + letters[:, :, EDGE]).argmax()), 28)
+    word = []
+    for symbols, origins, dropped in reversed(steps):
+        state = a * 28 + b
+        if dropped is None or not dropped[state >> 3] >> (7 - state % 8) & 1:
+            word.append(chr(b + 96) if b else " ")
+            a, b = int(origins[a, symbols.index(b)]), a
+    return "".join(reversed(word))
+
+
+def readings(stretch: str, letters: np.ndarray) -> str:
+    """What a stretch may say: one word and, where it is spelled letter by letter, several."""
+    found = [restore(stretch, letters)]
+    gaps = _GAP_RUN.findall(stretch)
+    if gaps and not _ADJOINING.search(stretch):
+        # Gaps wider than the narrowest part words; the others may.
+        wider = rf"[{re.escape(_GAPS)}]{{{min(map(len, gaps)) + 1},}}"
+        found += [restore(part, letters, borders=True) for part in re.split(wider, stretch) if part]
+    return " ".join(found)
 
 
 def _may_hide(data: np.ndarray) -> np.ndarray:
@@ -131,14 +162,15 @@ def restored_words(texts: Texts, letters: np.ndarray, known: dict[str, str]) ->
     for i in np.flatnonzero(starts[texts.bounds[1:]] > starts[texts.bounds[:-1]]):
         for match in SUSPICIOUS.finditer(texts.text(i).decode("utf-8", "replace")):
             stretch = match[0]
-            if len(stretch) <= LONGEST_STRETCH:  # longer ones are codes and lines, not words
-                word = known.get(stretch)
-                if word is None:
-                    if len(known) > 200_000:
-                        known.clear()
-                    word = known[stretch] = restore(stretch, letters)
-                owners.append(i)
-                words.append(word.encode())
+            word = known.get(stretch)
+            if word is None:
+                word = readings(stretch, letters)
+                if len(known) > 200_000:
+                    known.clear()
+                if len(stretch) <= LONGEST_KNOWN:
+                    known[stretch] = word
+            owners.append(i)
+            words.append(word.encode())
     bounds = np.cumsum([0, *map(len, words)])
     return np.array(owners, np.int64), Texts(slice(0, len(words)), np.frombuffer(b"".join(words), np.uint8), bounds)
 
