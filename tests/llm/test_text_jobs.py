@@ -217,6 +217,12 @@ def test_spelled_out_sentences_are_restored_word_by_word():
     assert "stupid" in restored("5tup1d") and "stupid" in restored("st*pid")
 
 
+def test_letters_set_apart_by_several_gaps_are_restored():
+    """The disguised insults are made up for this test."""
+    for text in ("s  t  u  p  i  d", "s. t. u. p. i. d", "well, s - t - u - p - i - d!"):
+        assert "stupid" in restored(text)
+
+
 def test_top_products_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = {i: draw.integers(-9, 9, 8).tolist() for i in range(700)} | {i: [1] * 8 for i in range(700, 900)}

@@ -151,7 +151,7 @@ def _may_hide(data: np.ndarray) -> np.ndarray:
     either, found = letter | sign, np.zeros(len(data), bool)
     found[2:] = sign[1:-1] & letter[2:] | sign[:-2] & letter[1:-1] & letter[2:]
     found[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
-    found[4:] |= either[:-4] & gap[1:-3] & either[2:-2] & gap[3:-1] & either[4:]
+    found[2:] |= gap[:-2] & either[1:-1] & gap[2:]
     return found
 
 
