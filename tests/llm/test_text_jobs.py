@@ -168,6 +168,11 @@ def test_languages_on_held_out_text(spark):
     assert all(found[i] == ("und", 0.0) for i, _, _ in odd)
 
 
+def test_similar_pairs_are_found_with_the_target_recall_after_every_split():
+    missed = (1 - similar.THRESHOLD**similar.MOST_SPLITS) ** similar.RUNS
+    assert missed < 0.002
+
+
 def test_quality_and_toxicity_on_held_out_text(spark):
     """The insults and junk lines are made up for this test."""
     rows, labels = [], []

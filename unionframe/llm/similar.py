@@ -33,7 +33,7 @@ from unionframe.staging import Scratch, maybe_broadcast
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RUNS = 12
-FIRST_SPLITS, MOST_SPLITS = 2, 5
+FIRST_SPLITS, MOST_SPLITS = 2, 4
 SMALL_BUCKET = 512
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, (RUNS, MOST_SPLITS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
