@@ -80,6 +80,15 @@ def test_passages_equal_brute_force(docs, corpus):
     assert sum(removed > 0 for _, removed, _, _ in want.values()) > 30  # the rows do repeat passages
 
 
+def test_long_words_of_two_letters_are_told_apart(spark):
+    """Such patterns make sums of letter codes equal."""
+    pattern = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    words = " ".join(f"w{i}" for i in range(49))
+    rows = [(0, f"{words} {pattern}"), (1, f"{words} {pattern.translate(str.maketrans('ab', 'ba'))}"), (2, f"{words} {pattern}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in found.collect()} == {0: 0, 1: 0, 2: 50}
+
+
 def passages_words(text):
     return [w.decode() for w in (text or "").encode().split()]
 
@@ -266,3 +275,20 @@ def test_empty_tables(spark):
         results.append(packing.pack_documents(docs, os.path.join(VOCABULARIES, packing.VOCABULARY)))
         results.append(bpe.encode_round_trip(docs, os.path.join(VOCABULARIES, bpe.VOCABULARY)))
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_quality_measures_end_with_their_text():
+    text = "Some words, and a mark!"
+    alone, _ = quality.passage_measures(next(text_slices(pa.array([text]))))
+    beside, _ = quality.passage_measures(next(text_slices(pa.array([text, " " * 5000, "next"]))))
+    assert (alone[0] == beside[0]).all()
+
+
+@needs_vocabulary
+def test_packing_ids_equal_the_library():
+    path = os.path.join(VOCABULARIES, packing.VOCABULARY)
+    library, ours = Tokenizer.from_file(path), packing.WordTokenizer(path)
+    draw = random.Random(8)
+    letters = "aZİıß,.é´\u0307\u0300漢 -'9ǅﬁΣ"
+    for text in ["VELİ, ALİ.", *("".join(draw.choice(letters) for _ in range(12)) for _ in range(3000))]:
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text

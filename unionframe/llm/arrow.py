@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,6 +21,9 @@ LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[65:91] += 32
+# Longer spans are digested one by one.
+LONG_SPAN = 64
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -104,6 +108,30 @@ def hash_bytes(word: bytes) -> int:
     return int(span_hashes(sums, np.array([0]), np.array([len(word)]))[0])
 
 
+def digest_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit digests of byte spans, mixed in after every eight bytes.
+
+    Unlike the sums behind ``span_hashes``, no pattern of repeated letters makes
+    different spans equal.
+    """
+    # The eight bytes that begin at every place, as one number.
+    padded = np.append(data, np.zeros(8, np.uint8))
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    size = end - start
+    digests = mix(size.astype(np.uint64) + np.uint64(MULTIPLIER))
+    for i in np.flatnonzero(size > LONG_SPAN):
+        digests[i] = int.from_bytes(hashlib.blake2b(data[start[i] : end[i]].tobytes(), digest_size=8).digest())
+    open_spans = np.flatnonzero((size > 0) & (size <= LONG_SPAN))
+    for done in range(0, LONG_SPAN, 8):
+        if not len(open_spans):
+            break
+        rest = size[open_spans] - done
+        block = blocks[start[open_spans] + done] & _FIRST_BYTES[np.minimum(rest, 8)]
+        digests[open_spans] = mix((digests[open_spans] ^ block) * np.uint64(MULTIPLIER))
+        open_spans = open_spans[rest > 8]
+    return digests
+
+
 def word_spans(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first byte and end of all words, by default those between ASCII white space."""
     data = texts.data
@@ -124,7 +152,7 @@ def word_spans(texts: Texts, word_bytes: np.ndarray = WORD_BYTES) -> tuple[np.nd
 def split_words(texts: Texts) -> Words:
     """Hash all words between ASCII white space (bytes 9 to 13 and 32)."""
     doc, start, end = word_spans(texts)
-    return Words(span_hashes(prefix_sums(texts.data), start, end), doc, start, end)
+    return Words(digest_spans(texts.data, start, end), doc, start, end)
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -185,8 +185,8 @@ class WordTokenizer:
     def _word(self, word: str) -> bytes:
         ids = self._older.get(word)
         if ids is None:
-            # Case is dropped and letters never join a closing mark, so most new words are known ones.
-            if word[-1] in ",." and word[-2:-1].isalpha():
+            # Case is dropped and ASCII letters never join a closing mark, so most new words are known ones.
+            if word.isascii() and word[-1] in ",." and word[-2:-1].isalpha():
                 ids = self._known(word[:-1]) + self._known(word[-1])
             elif word.isascii() and not word.islower() and word != word.lower():
                 ids = self._known(word.lower())

@@ -53,7 +53,9 @@ def passage_measures(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     spans = np.append(words.start[opens], len(texts.data))
     kinds = _CLASS[texts.data[spans[0] :]]
     bins = np.repeat(passage[opens], np.diff(spans)) * CLASSES + kinds
-    shares = np.bincount(bins, minlength=len(owner) * CLASSES).reshape(-1, CLASSES)
+    # A passage ends with its text; white space before the next text's first word is not part of it.
+    own = np.arange(spans[0], len(texts.data)) < np.repeat(texts.bounds[words.doc[opens] + 1], np.diff(spans))
+    shares = np.bincount(bins[own], minlength=len(owner) * CLASSES).reshape(-1, CLASSES)
     measures[:, :CLASSES] = np.sqrt(shares / np.maximum(shares.sum(axis=1, keepdims=True), 1))
 
     # Words share a key only with equal words of the same passage.
