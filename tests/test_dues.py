@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from unionframe.plans.dues import checks, ingest
+from unionframe.plans.dues import checks, ingest, load
 from unionframe.plans.sqlfiles import reference_sql
 
 PKG = "unionframe.plans.dues"
@@ -16,7 +16,7 @@ JOBS = [
     ("dues_bad_numbers", checks.run_dues_bad_numbers),
     ("dues_key_check", checks.run_dues_key_check),
     ("dues_file_gate", checks.run_dues_file_gate),
-    ("dues_ingest", ingest.run_dues_ingest),
+    ("dues_ingest", load.run_dues_ingest),
     ("dues_totals_by_unit", ingest.run_dues_totals_by_unit),
     ("dues_member_current", ingest.run_dues_member_current),
     ("dues_membership_changes", ingest.run_dues_membership_changes),
@@ -102,7 +102,7 @@ def test_current_members_batch_by_batch_equals_all_at_once(spark, sf001, scratch
 
 def test_load_dues_writes_gate_table_and_exports(spark, sf0001, scratch):
     lines = spark.read.parquet(f"{sf0001}/dues_lines.parquet")
-    gate = ingest.load_dues(lines, scratch, run_date="20180601", project="dues")
+    gate = load.load_dues(lines, scratch, run_date="20180601", project="dues")
     passed = {r.file_name for r in gate.where("passed").collect()}
     stored = spark.read.parquet(f"{scratch}/dues")
     assert {r.file_name for r in stored.select("file_name").distinct().collect()} == passed
@@ -127,16 +127,16 @@ def test_second_load_adds_only_new_files(spark, sf0001, scratch, monkeypatch):
     lines = lines.where(F.col("file_name").isin(first, later, extra, rejected)).withColumn("pay_unit", F.lit("p0411207"))
     lines = lines.withColumn("dues_cycle", F.when(F.col("file_name") == later, "201802_1").otherwise("201801_1")).cache()
     sent = []
-    monkeypatch.setattr(ingest, "write_jdbc", lambda rows, *_: sent.append({r.file_name for r in rows.collect()}))
+    monkeypatch.setattr(load, "write_jdbc", lambda rows, *_: sent.append({r.file_name for r in rows.collect()}))
 
-    def load(frame):
-        ingest.load_dues(frame, scratch, run_date="20180601", jdbc_url="jdbc:none", jdbc_table="dues")
+    def load_files(frame):
+        load.load_dues(frame, scratch, run_date="20180601", jdbc_url="jdbc:none", jdbc_table="dues")
         exported = spark.read.option("header", True).csv(f"{scratch}/exports")
-        return ingest.loaded_dues(spark, scratch), exported, spark.read.parquet(f"{scratch}/gate")
+        return load.loaded_dues(spark, scratch), exported, spark.read.parquet(f"{scratch}/gate")
 
-    load(lines.where(F.col("file_name").isin(first, rejected)))
+    load_files(lines.where(F.col("file_name").isin(first, rejected)))
     for _ in range(2):  # the second time changes nothing
-        stored, exported, gate = load(lines)
+        stored, exported, gate = load_files(lines)
         assert sent == [{first}, {later, extra}]
         want = ingest.dues_ingest(lines)
         assert sorted(map(str, stored.collect())) == sorted(map(str, want.collect()))

@@ -1,4 +1,4 @@
-"""Numbering rows in one global order, without bringing them together.
+"""Numbering rows and looking at the row before, in an order over all tasks.
 
 Rows are sorted in ranges, one per task, and stored.  A row's number is its place
 in its range plus the rows of all earlier ranges.  Where the ranges begin does not
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unionframe.staging import Scratch
@@ -37,3 +37,23 @@ def number_rows(df: DataFrame, order: list[Column | str], column: str = "positio
     )
     place = F.col("__start") + F.col("__row").bitwiseAND((1 << _TASK_BITS) - 1)
     return stored.join(F.broadcast(offsets), part == F.col("__part")).select(*df.columns, place.alias(column))
+
+
+def with_previous(df: DataFrame, group: str, order: list[str], value: str, column: str) -> DataFrame:
+    """Add ``column``: the ``value`` of the row before, in its group's ``order``; NULL for the first.
+
+    Like ``lag``, but a group that holds most of the rows is spread over many tasks:
+    each range of the sorted rows looks back within itself, and its first row gets
+    the last one of the range before.  ``order`` must leave no ties in a group.
+    """
+    scratch = Scratch(df.sparkSession, "previous")
+    ranged = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    part = F.shiftright("__row", _TASK_BITS)
+    stored = scratch.write(ranged.withColumn("__row", F.monotonically_increasing_id()), "sorted").withColumn("__part", part)
+    # One row for each range.
+    last = stored.groupBy("__part").agg(F.max_by(F.struct(F.col(group).alias("group"), F.col(value).alias("value")), "__row").alias("last"))
+    before = last.select(F.col("__part").alias("__of"), F.lag("last").over(Window.orderBy("__part")).alias("__before"))
+    within = F.lag(F.struct(F.col(value).alias("value"))).over(Window.partitionBy("__part", group).orderBy("__row"))
+    handed = F.when(F.col("__before.group").eqNullSafe(F.col(group)) & F.col("__before").isNotNull(), F.col("__before.value"))
+    found = stored.withColumn("__within", within).join(F.broadcast(before), F.col("__part") == F.col("__of"))
+    return found.select(*df.columns, F.when(F.col("__within").isNotNull(), F.col("__within.value")).otherwise(handed).alias(column))

@@ -1,9 +1,9 @@
 """Data-quality checks.  Each returns a DataFrame of findings; only
-``quality_gate`` raises."""
+``quality_gate`` and ``write_checked`` raise."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from unionframe.functions.text import strip_whitespace
@@ -85,3 +85,26 @@ def quality_gate(summary: DataFrame, passed_col: str = "passed", what: str = "ro
     if failed:
         raise QualityGateError(f"{failed} {what} failed their checks")
     return summary
+
+
+def write_checked(
+    df: DataFrame, path: str, failures: dict[str, Column], rows: int | None = None, partition_by: list[str] = ()
+) -> int:
+    """Write a table and judge it in the same pass; returns its number of rows.
+
+    ``failures`` names conditions that no row may meet; they are counted while the
+    rows are written.  Raises if any row met one, or if other than ``rows`` rows
+    came.  The caller publishes the table only afterwards.
+    """
+    seen = Observation()
+    counts = [F.count_if(F.coalesce(bad, F.lit(True))).alias(name) for name, bad in failures.items()]
+    writer = df.observe(seen, F.count(F.lit(1)).alias("__rows"), *counts).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    found = dict(seen.get)
+    written = found.pop("__rows")
+    problems = [f"{n} rows: {name}" for name, n in found.items() if n]
+    if rows is not None and written != rows:
+        problems.append(f"{written} rows instead of {rows}")
+    if problems:
+        raise QualityGateError("; ".join(problems))
+    return written

@@ -219,7 +219,7 @@ def file_gate(lines: DataFrame) -> DataFrame:
         all_zero = all_zero & (F.col(c) == 0)
     passed = F.col("trailer_ok") & (F.col("data_records") > 0) & all_zero
     return gate.select(
-        *FILE_KEYS, "data_records", "trailer_ok", *GATE_COUNTS, passed.alias("passed"), "received_at", "last_line_no"
+        *FILE_KEYS, "data_records", "trailer_ok", *GATE_COUNTS, passed.alias("passed"), "received_at", "last_line_no", "lines"
     )
 
 
@@ -269,7 +269,7 @@ def run_dues_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dues_file_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_gate(read_table(spark, tables_dir, "dues_lines")).drop("received_at", "last_line_no")
+    return file_gate(read_table(spark, tables_dir, "dues_lines")).drop("received_at", "last_line_no", "lines")
 
 
 def run_dues_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,15 +6,13 @@ numeric conversion, spaces collapse before names are split, and the id is
 stripped before it is hashed.  Parsing and cleaning are one projection (one
 narrow stage on the executors); only the per-file gate needs a shuffle.
 
-The gate runs before anything is written: ``load_dues`` materialises the
-gate report first and loads only the files it passed.  Raw member ids never
-leave the executors -- outputs carry the MD5 of the id.
+Storing the rows, exports and reports of a delivery is the work of
+``plans.dues.load``.  Raw member ids never leave the executors -- outputs carry
+the MD5 of the id.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +22,9 @@ from unionframe.functions.text import clean_text, split_last, strip_whitespace,
 from unionframe.operators.joins import small_side
 from unionframe.operators.quality import null_profile
 from unionframe.operators.changes import set_changes
-from unionframe.plans.dues.checks import DUES_LAYOUT, FIELD_NAMES, failed_checks, file_gate
-from unionframe.sources.files import cut_fields, write_csv, write_jdbc
-from unionframe.sources.tables import read_if_written, read_table
-from unionframe.staging import Scratch
+from unionframe.plans.dues.checks import DUES_LAYOUT, FIELD_NAMES, file_gate
+from unionframe.sources.files import cut_fields
+from unionframe.sources.tables import read_table
 
 # One row per physical line of a delivered file.
 DUES_LINES_SCHEMA = (
@@ -122,62 +119,6 @@ def dues_ingest(lines: DataFrame) -> DataFrame:
     return ingest_rows(lines).select(*DUES_COLUMNS)
 
 
-def load_dues(
-    lines: DataFrame,
-    out_root: str,
-    run_date: str,
-    project: str = "dues",
-    kind: str = "dues",
-    jdbc_url: str | None = None,
-    jdbc_table: str | None = None,
-    jdbc_properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Run every check, then load the new files that passed.
-
-    A file is handled once: one that is already in the stored table, or was
-    rejected before, is skipped, so running a load again changes nothing.
-
-    1. The gate judges the new files.  Its report goes to ``<out_root>/gate``
-       and the failed checks to ``<out_root>/rejected``, a folder per load.
-    2. The new rows are exported as CSV under ``<out_root>/exports``, a folder per
-       load and in it one per batch, named by run date, project, unit, type and
-       cycle.  Optionally they are also appended to a database table over JDBC.
-    3. They are appended to ``<out_root>/dues``, partitioned by pu, time_period and
-       cycle.  This comes last: a load that broke off earlier is done again whole.
-
-    Returns the gate report of this load.  Read the table with ``loaded_dues``.
-    """
-    spark = lines.sparkSession
-    root = out_root.rstrip("/")
-    load = f"load={run_date}-{uuid.uuid4().hex[:8]}"
-    empty_gate = file_gate(lines.limit(0))
-    done = loaded_dues(spark, root).select("file_name").union(
-        read_if_written(spark, f"{root}/gate", empty_gate.schema).where("NOT passed").select("file_name")
-    )
-    lines = lines.join(small_side(done.distinct()), "file_name", "left_anti").select(lines.columns)
-    if lines.isEmpty():
-        return empty_gate
-    file_gate(lines).write.parquet(f"{root}/gate/{load}")
-    gate = spark.read.schema(empty_gate.schema).parquet(f"{root}/gate/{load}")
-    failed_checks(gate).write.parquet(f"{root}/rejected/{load}")
-    rows = Scratch(spark, "dues-load").write(clean_records(passing_records(lines, gate)).select(*DUES_COLUMNS), "rows")
-    export_name = F.concat_ws(
-        "_", F.lit(run_date), F.lit(project), F.col("pu"), F.lit(kind),
-        F.date_format("time_period", "yyyyMM"), F.col("cycle"),
-    )
-    write_csv(rows.withColumn("batch", export_name), f"{root}/exports/{load}", partition_by=["batch"])
-    if jdbc_url and jdbc_table:
-        write_jdbc(rows, jdbc_url, jdbc_table, jdbc_properties)
-    rows.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/dues")
-    return gate
-
-
-def loaded_dues(spark: SparkSession, out_root: str) -> DataFrame:
-    """The table that ``load_dues`` fills; unit codes keep their leading zeros."""
-    no_lines = spark.createDataFrame([], DUES_LINES_SCHEMA)
-    return read_if_written(spark, f"{out_root.rstrip('/')}/dues", dues_ingest(no_lines).schema).select(*DUES_COLUMNS)
-
-
 def dues_null_profile(rows: DataFrame) -> DataFrame:
     return null_profile(rows.select(*DUES_COLUMNS), DUES_COLUMNS)
 
@@ -326,10 +267,6 @@ def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_rows(read_table(spark, tables_dir, "dues_lines"))
 
 
-def run_dues_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dues_ingest(read_table(spark, tables_dir, "dues_lines"))
-
-
 def run_dues_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dues_null_profile(_rows(spark, tables_dir))
 

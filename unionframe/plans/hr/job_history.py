@@ -2,9 +2,9 @@
 
 The history is the feed with repeated loads of a record removed, invalid
 dates left out and codes trimmed.  Each person's records are ordered by
-date, then record id, and carry the previous record's code.  A person's
-records are few (one per HR event), so the ordering window is partitioned
-by person.
+date, then record id, and carry the previous record's code.  The records are
+sorted in ranges over all tasks, so a placeholder id that stands on a large share
+of the feed does not fall to one task.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from unionframe.functions.dates import parse_mdy_date
 from unionframe.functions.text import strip_whitespace
 from unionframe.operators.columns import filter_date_range
+from unionframe.operators.ordering import with_previous
 from unionframe.session import run_folder
 from unionframe.sources.files import write_csv
 from unionframe.sources.tables import read_table
@@ -38,8 +38,7 @@ def job_history(feed: DataFrame) -> DataFrame:
         )
         .where(F.col("effective_date").isNotNull())
     )
-    order = W.partitionBy("pernr").orderBy("effective_date", "record_id")
-    return records.withColumn("prior_job_code", F.lag("job_code").over(order))
+    return with_previous(records, "pernr", ["effective_date", "record_id"], "job_code", "prior_job_code")
 
 
 def is_change(df: DataFrame):

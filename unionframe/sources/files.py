@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from unionframe.staging import Scratch
+
 
 @dataclass(frozen=True)
 class Field:
@@ -16,45 +18,42 @@ class Field:
     width: int
 
 
-def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless text files, one row per physical line.
+def plain_path(url: Column | str) -> Column:
+    """A file's path as it is given to a reader; ``_metadata`` has it URL-encoded."""
+    return F.url_decode(F.replace(F.col(url) if isinstance(url, str) else url, F.lit("+"), F.lit("%2B")))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files with content under a folder, without reading them: ``file_path, file_bytes, modified_at``."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return found.select(F.col("path").alias("file_path"), F.col("length").alias("file_bytes"), F.col("modificationTime").alias("modified_at"))
 
-    Adds ``file_name`` and a ``line_no`` that follows the order of lines in
-    each file.  Lines are numbered per split (``row_number`` within the split,
-    ordered by the scan's position), then offset by the counts of the
-    file's earlier splits, so no step sorts a whole file in one task.
-    Empty lines are kept (numbering happens before any filter), and text
-    such as ``NA`` stays text.
+
+def scan_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read headerless UTF-8 text files, one row per physical line.
+
+    Returns ``file_path, file_name, modified_at, line_no, record``; ``line_no``
+    follows the order of lines in each file.  The files are read once, into an
+    intermediate table.  Each split numbers its own lines, and the lines of the
+    file's earlier splits are added, so a large file is read by many tasks and
+    never sorted.  Empty lines count; a file without any line has no row.  A
+    carriage return before the line feed is dropped, and text such as ``NA`` stays text.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .select(
-            F.col("value").alias("record"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("pos"),
-        )
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.regexp_replace("value", "\r$", "").alias("record"),
+        plain_path("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("pos"),
     )
-    # Per-split counts are one row per split, so this aggregate is small.
+    raw = Scratch(spark, "text-lines").write(raw, "lines")
+    # One row per split.
     splits = raw.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"))
-    from pyspark.sql import Window as W
-
-    offsets = splits.withColumn(
-        "offset",
-        F.coalesce(
-            F.sum("n").over(W.partitionBy("file_path").orderBy("block_start").rowsBetween(W.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("file_path", "block_start", "offset", "first_pos")
-    return (
-        raw.join(offsets, ["file_path", "block_start"])
-        .select(
-            "file_name",
-            (F.col("offset") + F.col("pos") - F.col("first_pos") + 1).alias("line_no"),
-            F.regexp_replace("record", "\r$", "").alias("record"),
-        )
+    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "block_start", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first_pos") + 1).alias("offset"))
+    return raw.join(offsets, ["file_path", "block_start"]).select(
+        "file_path", "file_name", "modified_at", (F.col("pos") + F.col("offset")).alias("line_no"), "record"
     )
 
 

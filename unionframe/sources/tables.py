@@ -55,19 +55,26 @@ def store_as_new(df: DataFrame, job: str, table: str | None = None) -> DataFrame
 
 
 def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Rebuild a table from a result, dropping the previous contents.
+    """Rebuild a table from a result.
 
     The result is written in full, to a fresh subfolder of ``path`` or of the
-    shared checkpoint folder, before the catalog points at it.  A reader never
-    sees a half-written table, and a run that fails leaves the old one.
+    shared checkpoint folder.  Then one change of the catalog entry moves the table
+    there, so a run that fails at any point leaves the old table or the new one.
+    Only where the columns differ from the old ones is the entry made anew.
+    Returns the new rows, also if another run replaces the table meanwhile.
     """
     spark = df.sparkSession
     root = path or run_folder(spark, "tables")
     location = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(location)
-    drop_table(spark, name)
-    spark.catalog.createTable(name, path=location, source="parquet")
-    return spark.table(name)
+    columns = [(f.name, f.dataType) for f in df.schema]
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] == columns:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        drop_table(spark, name)
+        spark.catalog.createTable(name, path=location, source="parquet")
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def drop_table(spark: SparkSession, name: str, if_exists: bool = True) -> None:
