@@ -1,5 +1,5 @@
-"""Follow-up on loaded dues: outstanding cycles, retention of members, and
-the payments that employers report beside those in the dues files."""
+"""Follow-up on loaded dues: outstanding cycles, retention of members, arrears,
+and the payments that employers report beside those in the dues files."""
 
 from __future__ import annotations
 
@@ -82,6 +82,36 @@ def dues_retention_cohorts(rows: DataFrame) -> DataFrame:
     )
 
 
+def dues_paid_through(rows: DataFrame) -> DataFrame:
+    """Each dues payer's balance, and the pay cycle through which their dues are paid.
+
+    Payments settle the oldest dues first, whenever they were made.  Rows are
+    summed per member and cycle before any window, so a window holds at most one
+    row for each pay cycle.
+    """
+    cycles = rows.groupBy("uuid", "time_period", "cycle").agg(
+        F.coalesce(F.sum("dues_rate"), F.lit(0)).cast(MONEY).alias("dues"),
+        F.coalesce(F.sum("paid_dues"), F.lit(0)).cast(MONEY).alias("paid"),
+    )
+    member = W.partitionBy("uuid")
+    balance = cycles.select(
+        "uuid", "time_period", "cycle",
+        F.sum("dues").over(member.orderBy("time_period", "cycle")).cast(MONEY).alias("due"),
+        F.sum("paid").over(member).cast(MONEY).alias("paid_total"),
+    )
+    settled = F.col("due") <= F.col("paid_total")
+    members = balance.groupBy("uuid").agg(
+        F.max("due").alias("dues_total"), F.max("paid_total").alias("paid_total"),
+        F.max(F.when(settled, F.struct("time_period", "cycle"))).alias("through"),
+        F.count_if(~settled).alias("unpaid_cycles"),
+    )
+    return members.select(
+        "uuid", "dues_total", "paid_total", (F.col("dues_total") - F.col("paid_total")).cast(MONEY).alias("arrears"),
+        F.col("through.time_period").alias("paid_through_period"), F.col("through.cycle").alias("paid_through_cycle"),
+        "unpaid_cycles",
+    )
+
+
 def _reported(reports: DataFrame) -> DataFrame:
     return reports.distinct().withColumn("__id", F.regexp_replace("id_value", r"(?U)[\s-]", ""))
 
@@ -159,6 +189,10 @@ def run_dues_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFram
     return dues_retention_cohorts(ingest_rows(read_table(spark, tables_dir, "dues_lines")))
 
 
+def run_dues_paid_through(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dues_paid_through(ingest_rows(read_table(spark, tables_dir, "dues_lines")))
+
+
 def run_roster_dues_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = read_table(spark, tables_dir, "deduction_reports")
     log.warning("%d reported deductions have no id and are left out", reports_without_id(reports))
