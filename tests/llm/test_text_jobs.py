@@ -166,6 +166,23 @@ def test_plan_uses_all_room_it_can():
     assert sum(copies for copies, _ in packing.plan_sequences(demand)) == 73
 
 
+@pytest.mark.parametrize("pieces", [4_000, 40_000])
+def test_linear_program_places_nearly_all_pieces(monkeypatch, pieces):
+    lengths = np.random.default_rng(4).lognormal(5.5, 1.2, pieces).astype(np.int64).clip(1, 4096)
+    demand, rest = np.bincount(lengths, minlength=4097), []
+    best_fit = packing._best_fit
+    monkeypatch.setattr(packing, "_best_fit", lambda left: rest.append(int(left.sum())) or best_fit(left))
+    plan = packing.plan_sequences(demand)
+    assert rest[0] <= 0.1 * pieces
+    held = np.zeros_like(demand)
+    for copies, filling in plan:
+        assert copies > 0 and sum(n * slots for n, slots in filling) <= 4096
+        for n, slots in filling:
+            held[n] += copies * slots
+    assert (held == demand).all()
+    assert sum(copies for copies, _ in plan) <= np.ceil(lengths.sum() / 4096) * 1.001 + 1
+
+
 def test_languages_on_held_out_text(spark):
     words = {"en": "the of and shall with", "de": "der und nicht schon mit", "fr": "le et avec une les", "es": "el y con una los"}
     draw = random.Random(2)

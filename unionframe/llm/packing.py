@@ -8,9 +8,10 @@ it fits the driver at any corpus size, and so does the plan made from it:
    filling a sequence.  It is solved in phases by multiplicative weights:
    lengths that lag behind their demand get dearer, those ahead get cheaper,
    and a knapsack dynamic program finds the most valuable filling around each
-   length at these prices.
-2. Rounding takes each filling a whole number of times, as long as pieces of
-   its lengths remain, and places what is left where it fits best.
+   length at these prices, with no more pieces of a length than there are.
+2. Rounding takes each full filling a whole number of times, as long as pieces
+   of its lengths remain.  What is left is solved and rounded again.
+3. The last few pieces, which fill no sequence, go where they fit best.
 
 Pieces are then numbered within their length and look up their place in the
 plan.  Numbering needs no sort: each task counts its own pieces, and only the
@@ -39,8 +40,14 @@ from unionframe.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
-PHASES = 24
+PHASES = 6
 PRICE_STEP = 6.0
+# Fillings whose prices differ by less than this share are equally good.
+ALMOST = 1e-3
+# Largest share of a sequence that a full filling leaves free.
+MOST_WASTE = 0.002
+# Share of all pieces that is too small to solve again.
+REMAINDER = 0.1
 # Recent words that a worker remembers; as many older ones stay until it is full.
 REMEMBERED_WORDS = 700_000
 
@@ -48,68 +55,85 @@ Filling = tuple[tuple[int, int], ...]  # (length, pieces of it), longest first
 
 
 def knapsack(prices: np.ndarray) -> np.ndarray:
-    """For each room, the piece length to place first for the highest total price.
+    """For each room, the highest total price of pieces that fit into it.
 
     ``prices[n]`` is the price of a piece of ``n`` tokens, 0 where there is none.
     """
-    room = len(prices) - 1
     lengths = np.flatnonzero(prices)
     values = prices[lengths]
-    best, first = np.zeros(room + 1), np.zeros(room + 1, np.int64)
-    for r in range(1, room + 1):
-        fits = np.searchsorted(lengths, r, side="right")
-        best[r], first[r] = best[r - 1], -1  # -1: leave one token free
+    best = np.zeros(len(prices))
+    for room, fits in enumerate(np.searchsorted(lengths, np.arange(len(prices)), side="right")):
         if fits:
-            totals = values[:fits] + best[r - lengths[:fits]]
-            i = int(totals.argmax())
-            if totals[i] > best[r]:
-                best[r], first[r] = totals[i], lengths[i]
-    return first
+            best[room] = max(best[room - 1], (values[:fits] + best[room - lengths[:fits]]).max())
+    return best
 
 
-def _filling(length: int, first: np.ndarray) -> Filling:
-    """The best filling that holds a piece of ``length``."""
-    slots = defaultdict(int, {length: 1})
-    room = len(first) - 1 - length
-    while room > 0:
-        if first[room] > 0:
-            slots[int(first[room])] += 1
-        room -= abs(int(first[room]))
-    return tuple(sorted(slots.items(), reverse=True))
+def _filling(first: int, lengths: np.ndarray, values: np.ndarray, best: np.ndarray, copies: np.ndarray) -> dict[int, int]:
+    """The most valuable filling around a piece of ``lengths[first]``, as slots by position in ``lengths``.
+
+    It uses each length at most ``copies`` times.  Of almost equal choices the
+    longest piece goes in, because short ones find room anywhere.
+    """
+    free, slots, at = copies.copy(), defaultdict(int), first
+    room = len(best) - 1
+    while True:
+        slots[at] += 1
+        free[at] -= 1
+        room -= int(lengths[at])
+        fits = np.searchsorted(lengths, room, side="right")
+        totals = (values[:fits] + best[room - lengths[:fits]]) * (free[:fits] > 0)
+        most = totals.max(initial=0.0)
+        if not most:
+            return slots
+        at = int(np.flatnonzero(totals >= most * (1 - ALMOST))[-1])
+
+
+def _waste(filling: Filling, capacity: int) -> float:
+    return 1 - sum(n * slots for n, slots in filling) / capacity
 
 
 def solve_configurations(demand: np.ndarray) -> dict[Filling, float]:
-    """How often to use each filling so that every length's demand is covered."""
+    """How often to use each filling so that every length's demand is covered exactly.
+
+    Each phase covers an equal share of every demand.  Lengths that only fit
+    badly wait for the next phase, where they are dearer and so choose first.
+    """
+    capacity = len(demand) - 1
     lengths = np.flatnonzero(demand)
-    sizes = np.arange(len(demand)) / (len(demand) - 1)
-    covered, amounts = np.zeros(len(demand)), defaultdict(float)
+    wanted, covered, amounts = demand[lengths], np.zeros(len(lengths)), defaultdict(float)
     for phase in range(1, PHASES + 1):
-        ahead = covered[lengths] / demand[lengths] - (phase - 1) / PHASES
-        prices = np.zeros(len(demand))
-        prices[lengths] = sizes[lengths] * np.exp(-PRICE_STEP * ahead)
-        first = knapsack(prices)
-        for length in lengths[::-1]:
-            lacking = demand[length] * phase / PHASES - covered[length]
-            if lacking > 0:
-                filling = _filling(int(length), first)
-                amount = lacking / dict(filling)[length]
+        ahead = covered / wanted - (phase - 1) / PHASES
+        prices = np.zeros(capacity + 1)
+        prices[lengths] = values = lengths / capacity * np.exp(-PRICE_STEP * ahead)
+        best = knapsack(prices)
+        lacking = wanted * phase / PHASES - covered
+        copies = np.where(lacking > 1e-9 * wanted, wanted, 0)
+        for first in range(len(lengths) - 1, -1, -1):
+            while copies[first]:
+                there = np.flatnonzero(copies)
+                slots = _filling(int(np.searchsorted(there, first)), lengths[there], values[there], best, copies[there])
+                filling = tuple(sorted(((int(lengths[there[i]]), n) for i, n in slots.items()), reverse=True))
+                if phase < PHASES and _waste(filling, capacity) > MOST_WASTE:
+                    break
+                at, n = there[list(slots)], np.array(list(slots.values()))
+                amount = (lacking[at] / n).min()
                 amounts[filling] += amount
-                for n, slots in filling:
-                    covered[n] += amount * slots
+                lacking[at] -= amount * n
+                covered[at] += amount * n
+                copies[at[lacking[at] <= 1e-9 * wanted[at]]] = 0
     return amounts
 
 
-def round_configurations(amounts: dict[Filling, float], demand: np.ndarray) -> list[tuple[int, Filling]]:
-    """Whole numbers of fillings that hold every piece exactly once."""
-    left = demand.astype(np.int64)
+def round_configurations(amounts: dict[Filling, float], left: np.ndarray) -> list[tuple[int, Filling]]:
+    """Whole numbers of full fillings, most used first, for which ``left`` has the pieces; takes those out of it."""
     plan = []
-    for filling, amount in sorted(amounts.items(), key=lambda x: (-x[1], x[0])):
-        copies = min(int(np.ceil(amount)), *(int(left[n]) // slots for n, slots in filling))
-        if copies:
+    for filling, amount in sorted(amounts.items(), key=lambda x: -x[1]):
+        copies = min(max(1, int(amount + 1e-6)), *(int(left[n]) // slots for n, slots in filling))
+        if copies and _waste(filling, len(left) - 1) <= MOST_WASTE:
             plan.append((copies, filling))
             for n, slots in filling:
                 left[n] -= copies * slots
-    return plan + _best_fit(left)
+    return plan
 
 
 def _best_fit(left: np.ndarray) -> list[tuple[int, Filling]]:
@@ -147,7 +171,13 @@ def _best_fit(left: np.ndarray) -> list[tuple[int, Filling]]:
 
 def plan_sequences(demand: np.ndarray) -> list[tuple[int, Filling]]:
     """Fillings and how often each is used; ``demand[n]`` counts pieces of ``n`` tokens."""
-    return round_configurations(solve_configurations(demand), demand) if demand.any() else []
+    left, plan = demand.astype(np.int64), []
+    while left.sum() > REMAINDER * demand.sum():
+        placed = round_configurations(solve_configurations(left), left)
+        if not placed:
+            break
+        plan += placed
+    return plan + _best_fit(left)
 
 
 def _places(plan: list[tuple[int, Filling]]) -> dict[str, np.ndarray]:
