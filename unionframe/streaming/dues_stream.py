@@ -9,6 +9,8 @@ be split over several micro-batches.  Each file is judged only as a whole:
 * every settled file not judged before is run through the same gate as the
   batch load; passing files' rows are appended to the dues table and failed
   files go to quarantine with their check results;
+* lines of files that are still open are carried to the next step, so a step
+  reads only these and its own lines, however much was loaded before;
 * a ledger records which step judged which file, so no file is loaded twice.
 
 Every step writes its outputs under its own step id (micro-batch id, or the
@@ -21,6 +23,7 @@ is kept in the query's checkpoint.
 Layout under ``root``::
 
     staging/step=<id>/       raw lines of each micro-batch
+    open/step=<id>/          lines of files not settled by then
     dues/step=<id>/pu=/time_period=/cycle=/   loaded rows
     quarantine/step=<id>/    failed files and the checks they failed
     ledger/step=<id>/        judged files (the commit marker of a step)
@@ -89,26 +92,36 @@ def _staged_steps(spark: SparkSession, root: str, upto: str) -> list[str]:
 LEDGER_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("passed", T.BooleanType())])
 
 
+def _open_lines(spark: SparkSession, root: str, step: str) -> DataFrame:
+    """Lines of files not judged before ``step``: those the last step left open, and those staged since."""
+    done = [s for s in _committed_steps(spark, root) if s < step]
+    since = [s for s in _staged_steps(spark, root, step) if not done or s > done[-1]]
+    columns = DUES_LINES_SCHEMA.fieldNames()
+    lines = _read_steps(spark, root, "open", done[-1:], DUES_LINES_SCHEMA).select(*columns).unionByName(
+        _read_steps(spark, root, "staging", since, DUES_LINES_SCHEMA).select(*columns)
+    )
+    judged = _read_steps(spark, root, "ledger", done, LEDGER_SCHEMA)
+    return lines.join(judged.select("file_name"), "file_name", "left_anti").select(*columns)
+
+
 def _judge(spark: SparkSession, root: str, step: str, drain: bool) -> None:
     """Judge every settled, not yet judged file as of ``step``; commit the step."""
     if step in _committed_steps(spark, root):
         return
-    staged = _read_steps(spark, root, "staging", _staged_steps(spark, root, step), DUES_LINES_SCHEMA).select(
-        *[f.name for f in DUES_LINES_SCHEMA.fields]
-    )
-    judged = _read_steps(spark, root, "ledger", [s for s in _committed_steps(spark, root) if s < step], LEDGER_SCHEMA)
-    open_lines = staged.join(judged.select("file_name"), "file_name", "left_anti")
+    lines = _open_lines(spark, root, step)
+    settled = lines.groupBy("file_name").agg(F.max("received_at").alias("__r"))
     if not drain:
-        newest = staged.agg(F.max("received_at")).first()[0]
+        newest = lines.agg(F.max("received_at")).first()[0]
         if newest is None:
             return
-        latest_per_file = open_lines.groupBy("file_name").agg(F.max("received_at").alias("__r"))
-        settled = latest_per_file.where(F.col("__r") < F.lit(newest)).select("file_name")
-        open_lines = open_lines.join(settled, "file_name", "left_semi")
-    gate = file_gate(open_lines).persist()
-    rows = clean_records(passing_records(open_lines, gate)).select(*DUES_COLUMNS)
+        settled = settled.where(F.col("__r") < F.lit(newest))
+    settled = settled.select("file_name")
+    whole_files = lines.join(settled, "file_name", "left_semi")
+    gate = file_gate(whole_files).persist()
+    rows = clean_records(passing_records(whole_files, gate)).select(*DUES_COLUMNS)
     rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/dues/step={step}")
     failed_checks(gate).write.mode("overwrite").parquet(f"{root}/quarantine/step={step}")
+    lines.join(settled, "file_name", "left_anti").write.mode("overwrite").parquet(f"{root}/open/step={step}")
     gate.select("file_name", "passed").write.mode("overwrite").parquet(f"{root}/ledger/step={step}")
     gate.unpersist()
 
