@@ -6,6 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from unionframe.plans.dues import leavers
 
 CYCLES = [(dt.date(2017 + m // 12, m % 12 + 1, 1), c) for m in range(13) for c in "12"]
@@ -54,3 +57,11 @@ def test_leavers_stand_out(scored):
 def test_too_little_history(spark, rows):
     out = leavers.dues_leaver_risk(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.risk for r in out] == pytest.approx([0.5] * len(rows))
+
+
+def test_scores_in_a_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    out = leavers.dues_leaver_risk(spark.createDataFrame([("a", "u", *CYCLES[0], None, None, None)], SCHEMA)).collect()
+    assert [r.risk for r in out] == pytest.approx([0.5])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from unionframe.operators.joins import small_side
 from unionframe.plans.dues.ingest import ingest_rows
 from unionframe.sources.tables import read_table
-from unionframe.staging import Scratch
+from unionframe.staging import Scratch, without_summary
 
 # A member has left a cycle if none of these later cycles holds a row of theirs.
 GONE = (4, 6)
@@ -65,7 +65,7 @@ def _risk(history: DataFrame, scored: DataFrame) -> DataFrame:
     prior = history.agg(*average).select(*FEATURES, F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("left"), F.lit(1.0).alias("n"))
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LogisticRegression(labelCol="left", weightCol="n", regParam=1e-4, maxIter=50).fit(vector.transform(counts.unionByName(prior)))
-    return model.transform(vector.transform(scored)).withColumn("risk", vector_to_array("probability")[1])
+    return without_summary(model).transform(vector.transform(scored)).withColumn("risk", vector_to_array("probability")[1])
 
 
 def dues_leaver_risk(rows: DataFrame) -> DataFrame:
