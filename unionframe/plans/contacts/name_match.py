@@ -39,7 +39,8 @@ def subscriber_name_match(subscribers: DataFrame, members: DataFrame) -> DataFra
     known = _named(members, "firstname", "lastname", affiliate_id=F.col("affiliate_id"), member_email=_plain("personal_email"))
     a = _with_one_letter_less(asked)
     b = _with_one_letter_less(known).withColumnRenamed("name", "member_name")
-    pairs = a.join(b, ["state", "spelling"]).select("state", "name", "member_name").withColumn(
+    # The spellings of a name take many times its bytes, more than Spark reckons when it looks for a side to broadcast.
+    pairs = a.join(b.hint("merge"), ["state", "spelling"]).select("state", "name", "member_name").withColumn(
         "edits", F.levenshtein("name", "member_name")
     ).where("edits <= 1").distinct()
     matches = asked.join(pairs, ["state", "name"]).join(known.withColumnRenamed("name", "member_name"), ["state", "member_name"])
