@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
@@ -82,6 +83,16 @@ def test_propensity_beats_constant_on_held_out(spark, sf001):
     assert model_ll <= const_ll + 1e-3
 
 
+def test_propensity_in_a_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    frame = spark.createDataFrame([(i, "18-29" if i % 2 else None, "x", "y") for i in range(8)], "affiliate_id long, age_bin string, race_bin string, sex_bin string")
+    answered = frame.where("affiliate_id in (1, 2, 3)").select("affiliate_id")
+    out = {r.affiliate_id: r.propensity for r in responses.response_propensity_model(frame, answered).collect()}
+    assert out.keys() == set(range(8)) and out[1] > out[2]
+
+
 def test_raking_that_cannot_converge_raises():
     import numpy as np
 

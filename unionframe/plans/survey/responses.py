@@ -17,6 +17,7 @@ from unionframe.functions.dates import format_percent
 from unionframe.functions.text import canonical_value
 from unionframe.operators.joins import left_join_nonnull, small_side
 from unionframe.sources.tables import read_table
+from unionframe.staging import without_summary
 
 # The satisfaction scale, in the order reports show it.
 SCALE = ["Very satisfied", "Satisfied", "Neutral", "Dissatisfied", "Very dissatisfied", "Not sure"]
@@ -246,7 +247,7 @@ def response_propensity_model(frame: DataFrame, responses: DataFrame, seed: int
     with a NULL bin as a category of its own.  Returns the member, bins,
     whether they responded, and the fitted propensity.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
@@ -263,8 +264,8 @@ def response_propensity_model(frame: DataFrame, responses: DataFrame, seed: int
     stages.append(OneHotEncoder(inputCols=[f"{c}__i" for c in BINS], outputCols=[f"{c}__o" for c in BINS], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}__o" for c in BINS], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=1e-4, maxIter=100))
-    model = Pipeline(stages=stages).fit(data)
-    scored = model.transform(data)
+    *encoders, regression = Pipeline(stages=stages).fit(data).stages
+    scored = PipelineModel([*encoders, without_summary(regression)]).transform(data)
     return scored.select(
         "affiliate_id", *BINS,
         (F.col("label") == 1.0).alias("responded"),
