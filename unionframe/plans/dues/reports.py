@@ -168,7 +168,9 @@ def export_dues_batches(lines: DataFrame, rows: DataFrame, path: str, run_date:
     # A field holds no line feed, but may hold a carriage return.
     reader = rows.sparkSession.read.schema(named.schema).options(header=True, escape='"', nullValue="\\N", lineSep="\n")
     files = reader.csv(path)
-    exported, loaded = _batch_totals(files), _batch_totals(named)
+    # Stored, so that the many small exports are opened once.
+    totals = Scratch(rows.sparkSession, "dues-export-totals")
+    exported, loaded = totals.write(_batch_totals(files), "exported"), totals.write(_batch_totals(named), "loaded")
     if not (exported.exceptAll(loaded).isEmpty() and loaded.exceptAll(exported).isEmpty()):
         raise ValueError(f"exports under {path} disagree with the loaded table")
     return exported
