@@ -39,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from unionframe.plans.dues.checks import failed_checks, file_gate
 from unionframe.plans.dues.ingest import DUES_COLUMNS, PARTITION_COLUMNS, clean_records, passing_records
 from unionframe.sources import snapshots
+from unionframe.sources.folders import write_folders
 
 DUES_LINES_SCHEMA = T.StructType(
     [
@@ -118,8 +119,10 @@ def _judge(spark: SparkSession, root: str, step: str, drain: bool) -> None:
     settled = settled.select("file_name")
     whole_files = lines.join(settled, "file_name", "left_semi")
     gate = file_gate(whole_files).persist()
-    rows = clean_records(passing_records(whole_files, gate)).select(*DUES_COLUMNS)
-    rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{root}/dues/step={step}")
+    # A file's rows go to one task, or each task would write a file for each unit and cycle.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = clean_records(passing_records(whole_files, gate)).select(*DUES_COLUMNS).repartition(tasks, "file_name")
+    write_folders(rows, f"{root}/dues/step={step}", PARTITION_COLUMNS, mode="overwrite")
     failed_checks(gate).write.mode("overwrite").parquet(f"{root}/quarantine/step={step}")
     lines.join(settled, "file_name", "left_anti").write.mode("overwrite").parquet(f"{root}/open/step={step}")
     gate.select("file_name", "passed").write.mode("overwrite").parquet(f"{root}/ledger/step={step}")
