@@ -62,6 +62,16 @@ def test_one_load_and_several_give_the_same(spark, scratch):
     assert {r.pu for r in load.loaded_dues(spark, f"{scratch}/often").select("pu").collect()} == {"0411207", "9"}
 
 
+def test_only_later_loads_name_their_files(spark, scratch, monkeypatch):
+    read = []
+    monkeypatch.setattr(load, "scan_text_lines", lambda spark, paths: read.append(paths) or scan_text_lines(spark, paths))
+    for names in (list(FILES)[:2], list(FILES)[:3]):
+        deliver(f"{scratch}/files", names)
+        load.load_dues_folder(spark, f"{scratch}/files", f"{scratch}/stored", "20180601")
+    assert read[0] == [f"{scratch}/files"]
+    assert [Path(path).name for path in read[1]] == ["b.txt"]
+
+
 @pytest.mark.parametrize("part", ["rejected", "dues", "exports", "log"])
 def test_a_load_that_breaks_off_neither_loses_nor_repeats_rows(spark, scratch, monkeypatch, part):
     names = list(FILES)
