@@ -40,3 +40,13 @@ def test_files_are_loaded_once_and_misfits_set_aside(spark, scratch):
     write(f"{scratch}/in", "e3_2018-06-30.csv", TEMPLATE_COLUMNS, [full])
     for _ in range(2):  # the second time changes nothing
         assert intake.load_rosters(spark, f"{scratch}/in", f"{scratch}/out").count() == 5
+
+
+def test_only_later_loads_name_their_files(spark, scratch, monkeypatch):
+    read, scan = [], intake.scan_csv_records
+    monkeypatch.setattr(intake, "scan_csv_records", lambda spark, paths, width: read.append(paths) or scan(spark, paths, width))
+    for name in ("e1_2018-03-31.csv", "e2_2018-03-31.csv"):
+        write(f"{scratch}/in", name, TEMPLATE_COLUMNS, [["1"] * len(TEMPLATE_COLUMNS)])
+        intake.load_rosters(spark, f"{scratch}/in", f"{scratch}/out")
+    assert read[0] == [f"{scratch}/in"]
+    assert [Path(path).name for path in read[1]] == ["e2_2018-03-31.csv"]

@@ -51,7 +51,7 @@ def _file_name(path: Column) -> Column:
 
 
 def scan_csv_records(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    """Every record of CSV files with a header, as ``file_name, header, record_no, fields, broken``.
+    """Every record of CSV files with a header, or of all under a folder, as ``file_name, header, record_no, fields, broken``.
 
     ``record_no`` counts from 1 after the header.  ``broken`` holds the text of a record,
     and ``header`` is NULL, where the number of fields is not ``width``.  Quoted fields may
@@ -60,7 +60,7 @@ def scan_csv_records(spark: SparkSession, paths: list[str], width: int) -> DataF
     """
     names = [f"f{i}" for i in range(width)]
     reader = spark.read.schema(", ".join(f"{n} string" for n in (*names, "broken"))).options(
-        multiLine=True, escape='"', encoding="UTF-8", mode="PERMISSIVE", columnNameOfCorruptRecord="broken"
+        multiLine=True, escape='"', encoding="UTF-8", mode="PERMISSIVE", columnNameOfCorruptRecord="broken", recursiveFileLookup=True
     )
     raw = reader.csv(paths).select(
         _file_name(plain_path("_metadata.file_path")).alias("file_name"), F.monotonically_increasing_id().alias("place"),
@@ -77,10 +77,17 @@ def scan_csv_records(spark: SparkSession, paths: list[str], width: int) -> DataF
 
 
 def load_rosters(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    """Load the new files of a folder, named ``<employer code>_<yyyy-MM-dd>.csv``; returns the stored table."""
+    """Load the new files of a folder, named ``<employer code>_<yyyy-MM-dd>.csv``; returns the stored table.
+
+    The first load reads the folder as a whole, since naming each file takes the driver long.
+    """
     files = list_files(spark, folder).select("file_path", _file_name(F.col("file_path")).alias("file_name"))
-    new = files.join(small_side(roster_files(spark, root).select("file_name")), "file_name", "left_anti")
-    paths = [r.file_path for r in new.select("file_path").collect()]
+    done = small_side(roster_files(spark, root).select("file_name"))
+    new = files.join(done, "file_name", "left_anti")
+    if done.isEmpty():
+        paths = [] if files.isEmpty() else [folder]
+    else:
+        paths = [r.file_path for r in new.select("file_path").collect()]
     if not paths:
         return stored_rosters(spark, root)
     store, load = RunStore(spark, root, marker="files", key="load"), uuid.uuid4().hex[:12]
