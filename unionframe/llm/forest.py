@@ -151,11 +151,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     first = _regions(scratch, signed, range(FIRST_TREES), "first")
     edges = _connect(scratch, rows, _first_tasks(first), "first")
-    groups = scratch.write(connected_components(edges, _nodes(edges)), "first-groups")
+    groups = connected_components(edges, _nodes(edges))
 
     later = _regions(scratch, signed, range(FIRST_TREES, TREES), "later").unionByName(first.where(F.col("size") > REGION_SETS))
     edges = edges.unionByName(_connect(scratch, rows, _open_tasks(scratch, later, groups), "later"))
-    groups = scratch.write(connected_components(edges, _nodes(edges)), "groups")
+    groups = connected_components(edges, _nodes(edges))
 
     labelled = sets.join(maybe_broadcast(groups, "32"), F.col("member") == F.col("node"), "left").select(
         "digest", "first_id", F.coalesce("component", "member").alias("component")

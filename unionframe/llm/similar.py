@@ -151,7 +151,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     edges = found.where("member != least").select(F.col("member").alias("src"), F.col("least").alias("dst"))
     components = connected_components(edges, found.select(F.col("member").alias("node")))
     labelled = (
-        classes.join(maybe_broadcast(scratch.write(components, "components"), "32"), F.col("member") == F.col("node"), "left")
+        classes.join(maybe_broadcast(components, "32"), F.col("member") == F.col("node"), "left")
         .join(maybe_broadcast(links, "32"), "member", "left")
         .select(
             "digest", "first_id", F.coalesce("component", "member").alias("component"),
