@@ -1,6 +1,7 @@
 """Groups of near duplicates against comparing all pairs; every text is made up here."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,3 +69,23 @@ def test_rows_without_id_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert forest.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_are_stored_small(spark, scratch, monkeypatch):
+    """The stored copy of long texts takes well under the space of Spark's default format."""
+    sizes, write = {}, forest.Scratch.write
+
+    def measured(self, df, name, *options):
+        table = write(self, df, name, *options)
+        if name == "signed":
+            table.write.parquet(f"{scratch}/default", compression="snappy")
+            for kind, folder in (("stored", f"{self.folder}/{name}"), ("default", f"{scratch}/default")):
+                sizes[kind] = sum(f.stat().st_size for f in Path(folder.removeprefix("file:")).glob("*.parquet"))
+        return table
+
+    monkeypatch.setattr(forest.Scratch, "write", measured)
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(500)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=3000))) for i in range(40)], "doc_id long, text string")
+    assert forest.near_duplicates(docs).where("kept").count() == 40
+    assert sizes["stored"] < 0.75 * sizes["default"]

@@ -142,7 +142,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
     rows = texts.mapInArrow(sign_documents, "doc_id long, n_shingles long, digest binary, signature binary, text string")
-    rows = scratch.write(rows.withColumn("row", F.monotonically_increasing_id()), "signed")
+    rows = scratch.write(rows.withColumn("row", F.monotonically_increasing_id()), "signed", "zstd")
 
     sets = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("row").alias("member"), F.min("doc_id").alias("first_id"))
     sets = scratch.write(sets, "sets")
